@@ -37,4 +37,4 @@ def hash_bucket(col: Column, space: int) -> Column:
 
 def hash23(col: Column) -> Column:
     """Low 23 bits of the 32-bit hash, a non-negative sample index."""
-    return F.bitwise_and(string_hash32(col), F.lit(0x7FFFFF)).cast("int")
+    return string_hash32(col).bitwiseAND(F.lit(0x7FFFFF)).cast("int")

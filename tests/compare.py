@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 from collections import Counter
 from pathlib import Path
 
@@ -20,6 +21,8 @@ def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, Decimal):
+        v = float(v)
     if isinstance(v, float | np.floating):
         if math.isnan(v):
             return None
