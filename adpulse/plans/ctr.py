@@ -23,3 +23,43 @@ def daily_channel_click_rate(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("samples"),
                  F.sum("clicked").cast("bigint").alias("clicks"))
             .withColumn("click_rate", F.col("clicks") / F.col("samples")))
+
+
+TRAINING_DAYS = 15
+DAILY_CAP = 1_000_000
+DEFAULT_SEED = 20240317
+
+
+def training_rows(samples: DataFrame, as_of: str, days: int = TRAINING_DAYS,
+                  cap: int = DAILY_CAP, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Capped, shuffled training rows of the ``days`` before ``as_of`` (yyyy-MM-dd)."""
+    from adpulse.operators.sampling import cap_rows_per_group, shuffle_order
+    from adpulse.plans.adlog import days_before
+    from adpulse.schemas import TRAINING_COLUMNS
+
+    window = samples.where(F.col("dateline").isin(days_before(as_of, days, "%Y%m%d")))
+    capped = cap_rows_per_group(window, "dateline", cap, seed)
+    return shuffle_order(capped.select(*TRAINING_COLUMNS), seed + 1).select(
+        *TRAINING_COLUMNS, F.col("row_order").cast("bigint"))
+
+
+def click_training_set(spark: SparkSession, root: str, as_of: str = "2024-03-17",
+                       seed: int = DEFAULT_SEED) -> DataFrame:
+    """Rolling training export: 15 days of samples, capped per day, in a seeded random order."""
+    return training_rows(click_samples(spark, root), as_of, seed=seed)
+
+
+TRAIN_DAYS = ("20240301", "20240314")
+SCORE_DAYS = ("20240315", "20240316")
+
+
+def click_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Click probability of each later-day request from a model fitted on earlier days."""
+    from adpulse.operators.clickmodel import fit_and_save, score_saved
+    from adpulse.session import scratch_path
+
+    samples = click_samples(spark, root)
+    path = model_path or scratch_path(spark, "click-model")
+    fit_and_save(samples.where(F.col("dateline").between(*TRAIN_DAYS)), path)
+    later = samples.where(F.col("dateline").isin(*SCORE_DAYS))
+    return score_saved(path, later, ["dateline", "request_id"])
