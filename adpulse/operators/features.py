@@ -16,6 +16,16 @@ from adpulse.operators.ordering import global_row_number
 TIME_FORMAT = "yyyy-MM-dd H:mm:ss"
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write a small, reused table to the checkpoint folder and read it from there.
+
+    Cuts the lineage so joins against it do not recompute its aggregation.
+    """
+    from adpulse.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def frequency_indices(df: DataFrame, cols: list[str]) -> DataFrame:
     """(column, value, rows, index, size) for every value of each column, NULL included.
 
@@ -85,7 +95,7 @@ def feature_frame(bids: DataFrame, clicks: DataFrame) -> DataFrame:
 
 def indexed_vectors(frame: DataFrame, cols: list[str]) -> DataFrame:
     """md5edid, positive_tag and the indices of ``cols`` as a double array."""
-    indices = frequency_indices(frame, cols)
+    indices = materialized(frequency_indices(frame, cols))
     out = frame
     for c in cols:
         out = attach_index(out, indices, c)
@@ -95,7 +105,7 @@ def indexed_vectors(frame: DataFrame, cols: list[str]) -> DataFrame:
 
 def one_hot_layout(frame: DataFrame, cols: list[str]) -> DataFrame:
     """md5edid, positive_tag, total width, active positions and the raw values."""
-    indices = frequency_indices(frame, cols)
+    indices = materialized(frequency_indices(frame, cols))
     out = frame
     for c in cols:
         out = attach_index(out, indices, c)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.hashing import hash23
 from adpulse.operators.features import (attach_index, feature_frame, fixed_one_hot_text,
-                                        frequency_indices, indexed_vectors, one_hot,
+                                        frequency_indices, indexed_vectors, materialized, one_hot,
                                         one_hot_layout)
 from adpulse.schemas import CATEGORY_COLUMNS, INDEXED_FEATURE_COLUMNS, ONE_HOT_FEATURE_COLUMNS
 from adpulse.sources.tables import read_table
@@ -36,7 +36,7 @@ def category_indices(spark: SparkSession, root: str) -> DataFrame:
 def fitted_one_hot(spark: SparkSession, root: str) -> DataFrame:
     """Learned one-hot vectors of device type and network for every bid."""
     bids = read_table(spark, root, "bids")
-    indices = frequency_indices(bids, ["dt", "nt"])
+    indices = materialized(frequency_indices(bids, ["dt", "nt"]))
     out = attach_index(attach_index(bids.select("req", "dt", "nt"), indices, "dt"), indices, "nt")
     return out.select("req", "dt_index", one_hot(F.col("dt_index"), F.col("dt_size")).alias("dt_vec"),
                       "nt_index", one_hot(F.col("nt_index"), F.col("nt_size")).alias("nt_vec"))

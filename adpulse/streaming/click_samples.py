@@ -40,18 +40,24 @@ def closed_days(spark: SparkSession, work: str) -> set[str]:
     return _list_days(spark, f"{work}/samples/day=*")
 
 
-def _emit_day(spark: SparkSession, work: str, day: str) -> None:
+def _emit_days(spark: SparkSession, work: str, days: list[str]) -> None:
+    """Compute and write the samples of closed days in one job (one folder per day)."""
     def staged(kind: str) -> DataFrame:
         base = f"{work}/staging/{kind}"
-        rows = (spark.read.option("basePath", base).parquet(f"{base}/batch_id=*/day={day}")
-                if _list_days(spark, f"{base}/batch_id=*/day={day}") else None)
-        if rows is None:
-            schema = spark.read.parquet(base).schema
-            rows = spark.createDataFrame([], schema)
-        return rows.drop("batch_id", "day")
-
-    samples = click_samples(staged("impressions"), staged("ad_clicks"), staged("bids"))
-    samples.write.mode("overwrite").parquet(f"{work}/samples/day={day}")
+        if not _list_days(spark, f"{base}/batch_id=*/day=*"):
+            return None
+        rows = spark.read.option("basePath", base).parquet(f"{base}/batch_id=*/day=*")
+        return rows.where(F.col("day").cast("string").isin(days)).drop("batch_id", "day")
+
+    shows, clicks, bids = (staged(k) for k in KINDS)
+    if shows is None or bids is None:
+        return
+    if clicks is None:
+        clicks = spark.createDataFrame([], "reqid string, pt string, logtime string, dateline string")
+    inputs = [shows, clicks, bids]
+    samples = click_samples(*inputs).withColumn("day", F.col("dateline"))
+    (samples.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(f"{work}/samples"))
 
 
 def close_ready_days(spark: SparkSession, work: str, final: bool = False) -> list[str]:
@@ -66,8 +72,8 @@ def close_ready_days(spark: SparkSession, work: str, final: bool = False) -> lis
     else:
         ready = set()
     ready = sorted(ready - closed_days(spark, work))
-    for day in ready:
-        _emit_day(spark, work, day)
+    if ready:
+        _emit_days(spark, work, ready)
     return ready
 
 

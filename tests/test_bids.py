@@ -70,3 +70,18 @@ def test_md5_example(spark):
     from adpulse.functions.devices import md5_upper
     v = spark.range(1).select(md5_upper(F.lit("abc")).alias("h")).first()["h"]
     assert v == "902fbdd2b1df0c4f70b4a5d23525e932" == hashlib.md5(b"ABC").hexdigest()
+
+
+def test_hash_values_match_brute_force_on_random_text():
+    import random
+
+    import pandas as pd
+
+    from adpulse.functions.hashing import hash32_values
+    rng = random.Random(3)
+    # Made-up strings mixing ASCII, CJK, emoji (surrogate pairs) and spaces.
+    values = ["", None, "hello"] + ["".join(chr(rng.choice([65, 97, 0x4E2D, 0x1F600, 32]))
+                                            for _ in range(rng.randrange(0, 200))) for _ in range(300)]
+    got = hash32_values(pd.Series(values, dtype=object)).tolist()
+    for g, v in zip(got, values):
+        assert (g is pd.NA) if v is None else g == _java_hash(v)
