@@ -55,3 +55,19 @@ def distinct_values(df: DataFrame, cols: list[str], column_name: str = "column",
     """Distinct non-null (column, value) pairs of several string columns."""
     long = df.select(*cols).unpivot([], cols, column_name, value_name)
     return long.where(F.col(value_name).isNotNull()).distinct()
+
+
+def filter_equals(df: DataFrame, **equals: str) -> DataFrame:
+    """Rows whose columns equal the given values exactly (a slice by message, style, slot...)."""
+    out = df
+    for col, value in equals.items():
+        out = out.where(F.col(col) == value)
+    return out
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL by column name (for example several days of one table)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

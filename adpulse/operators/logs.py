@@ -173,3 +173,18 @@ def resolve_user_labels(views: DataFrame) -> DataFrame:
     """One row per device: the smallest label, with the smallest OS carrying it."""
     best = views.groupBy("md5edid").agg(F.min(F.struct("label", "os")).alias("b"))
     return best.select("md5edid", F.col("b.os").alias("os"), F.col("b.label").alias("label"))
+
+
+def parse_positional_log(lines: DataFrame, fields: list[str], line_col: str = "line",
+                         separator: str = AD_LOG_SEPARATOR, null_token: str | None = None) -> DataFrame:
+    """Lines of exactly ``len(fields)`` separated values to one column per field.
+
+    ``null_token`` (for example 'null' in exports that wrote NULL as text) is read as NULL.
+    """
+    tokens = F.split(F.col(line_col), separator, -1)
+    kept = lines.where(F.size(tokens) == len(fields))
+
+    def value(i: int):
+        v = F.get(tokens, i)
+        return F.when(v == null_token, F.lit(None)).otherwise(v) if null_token is not None else v
+    return kept.select(*[value(i).alias(name) for i, name in enumerate(fields)])

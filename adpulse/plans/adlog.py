@@ -54,3 +54,9 @@ def ad_price_buckets(spark: SparkSession, root: str) -> DataFrame:
     prices = parsed.select("winprice").where(F.col("winprice").isNotNull()).distinct()
     value = F.col("winprice").try_cast("double")
     return prices.select("winprice", value.alias("value"), price_band(value).alias("bucket"))
+
+
+def ad_log_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Ad-log lines set aside because they do not hold exactly 31 tokens, with their width."""
+    from adpulse.operators.logs import kv_log_rejects
+    return kv_log_rejects(read_table(spark, root, "ad_log_lines")).select("file_name", "line", "tokens")

@@ -63,3 +63,10 @@ def timing_vote_blocklist(spark: SparkSession, root: str, busy_min: int = SAMPLE
     # identical wherever the plan re-reads them.
     sample = keep_busy_sites(with_device.sample(False, fraction, seed), busy)
     return regular_site_vote(history, sample)
+
+
+def busy_site_hours(spark: SparkSession, root: str, min_rows: int = 20) -> DataFrame:
+    """App-hours with more than ``min_rows`` bids: the batch form of the streaming detector."""
+    bids = read_table(spark, root, "bids")
+    counts = bids.groupBy("bid_hour", "site").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.where(F.col("rows") > min_rows)

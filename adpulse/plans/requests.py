@@ -61,3 +61,9 @@ def sensitive_ad_report(spark: SparkSession, root: str, slot: str = DEFAULT_SENS
                         words: list[str] | None = None) -> DataFrame:
     """Served cosmetic-medicine ads of one slot with third-party landing URLs."""
     return sensitive_ads(served_ads(requests(spark, root)), slot, words or COSMETIC_WORDS)
+
+
+def request_log_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Request lines (holding 'params:') whose JSON does not parse."""
+    from adpulse.operators.logs import request_log_rejects as rejects
+    return rejects(read_table(spark, root, "request_lines"))

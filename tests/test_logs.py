@@ -41,3 +41,24 @@ def test_approx_slot_audience(spark, sf001):
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert abs(got[k] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_reject_reports(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    con = duck_connection(root)
+    assert_same(adlog.ad_log_rejects(spark, root), con, reference_sql("ad_log_rejects"))
+    assert_same(requests.request_log_rejects(spark, root), con, reference_sql("request_log_rejects"))
+
+
+def test_busy_site_hours(spark, sf001):
+    from adpulse.plans import fraud
+    assert_same(fraud.busy_site_hours(spark, sf001), duck_connection(sf001),
+                reference_sql("busy_site_hours"))
+
+
+def test_positional_log(spark):
+    from adpulse.operators.logs import parse_positional_log
+    df = spark.createDataFrame([("a||null||c",), ("a||b",), ("x||||z",)], "line string")
+    got = [tuple(r) for r in parse_positional_log(df, ["f1", "f2", "f3"], null_token="null").collect()]
+    assert sorted(got, key=str) == sorted([("a", None, "c"), ("x", "", "z")], key=str)
