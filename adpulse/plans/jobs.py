@@ -107,7 +107,7 @@ def interest_profile_export(spark: SparkSession, export_root: str, dictionary_pa
     log = read_labelled_log_export(spark, export_root, window)
     topics = collect_topics(scan_topic_dictionary(spark, dictionary_path))
     profiles = device_topic_profiles(profile_rows(log), topics)
-    sink_text_lines(profiles, "line", out_path, single_file=True)
+    sink_text_lines(profiles, "line", out_path)
 
 
 def run_stamp(moment: dt.datetime) -> str:

@@ -20,8 +20,21 @@ LZO_CODECS = "io.airlift.compress.lzo.LzopCodec"
 _CSV_NULL_MARKER = "\u0001null\u0001"
 
 
-def _no_type_inference(spark: SparkSession):
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+_INFERENCE = "spark.sql.sources.partitionColumnTypeInference.enabled"
+
+
+def read_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """Read a ``key=value`` partitioned Parquet folder keeping partition values as text.
+
+    Day and hour folder names such as ``20240301`` stay strings; the session
+    setting is changed only while the folder is listed.
+    """
+    before = spark.conf.get(_INFERENCE, "true")
+    spark.conf.set(_INFERENCE, "false")
+    try:
+        return spark.read.parquet(root)
+    finally:
+        spark.conf.set(_INFERENCE, before)
 
 
 def days_before(as_of: str, days: int, fmt: str = "%Y%m%d") -> list[str]:
@@ -33,8 +46,7 @@ def days_before(as_of: str, days: int, fmt: str = "%Y%m%d") -> list[str]:
 def scan_day_partitions(spark: SparkSession, root: str, days: list[str],
                         column: str = "dateline") -> DataFrame:
     """Rows of the ``column=<day>`` folders under ``root`` for the given days."""
-    _no_type_inference(spark)
-    return spark.read.parquet(root).where(F.col(column).isin(days))
+    return read_partitioned(spark, root).where(F.col(column).isin(days))
 
 
 def scan_recent_days(spark: SparkSession, root: str, as_of: str, days: int,
@@ -46,8 +58,7 @@ def scan_recent_days(spark: SparkSession, root: str, as_of: str, days: int,
 def scan_channel_hours(spark: SparkSession, root: str, start: str, end: str,
                        channels: list[str] | None = None) -> DataFrame:
     """Bids of ``channel=<c>/bid_hour=<yyyy-MM-dd-HH>`` folders in an inclusive hour range."""
-    _no_type_inference(spark)
-    bids = spark.read.parquet(root).where(F.col("bid_hour").between(start, end))
+    bids = read_partitioned(spark, root).where(F.col("bid_hour").between(start, end))
     return bids.where(F.col("channel").isin(channels)) if channels else bids
 
 

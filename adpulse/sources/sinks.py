@@ -19,8 +19,8 @@ def sink_parquet(df: DataFrame, root: str, partition_by: list[str] | None = None
 def compact_partitions(spark: SparkSession, src: str, dst: str, where: Column,
                        partition_by: list[str], files: int = 10, drop: list[str] | None = None) -> None:
     """Rewrite the matching rows of ``src`` as ``files`` files per ``partition_by`` value of ``dst``."""
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    rows = spark.read.parquet(src).where(where)
+    from adpulse.sources.files import read_partitioned
+    rows = read_partitioned(spark, src).where(where)
     if drop:
         rows = rows.drop(*drop)
     sink_parquet(rows, dst, partition_by, files)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adpulse.plans import adlog, ctr, jobs, requests
 from adpulse.schemas import LABELLED_LOG_COLUMNS, SAMPLE_COLUMNS, TRAINING_COLUMNS
+from adpulse.sources.files import read_partitioned
 from tests.compare import spark_rows
 
 
@@ -29,7 +30,7 @@ def test_click_samples_day_job(spark, sf0001, workdir):
     jobs.click_samples_day(spark, *args, "20240306")
     jobs.click_samples_day(spark, *args, "20240305")
     want = ctr.click_samples(spark, sf0001)
-    daily = spark.read.parquet(f"{workdir}/daily")
+    daily = read_partitioned(spark, f"{workdir}/daily")
     for day in ("20240305", "20240306"):
         assert spark_rows(_day(daily, day)) == spark_rows(_day(want, day))
         files = list(Path(f"{workdir}/daily/dateline={day}").glob("*.parquet"))
@@ -43,7 +44,7 @@ def test_job_cli_runs_by_name(spark, sf0001, workdir):
     jobs.main(["click_samples", "--day", "20240307", "--impressions", f"{workdir}/imp",
                "--clicks", f"{workdir}/clk", "--bids", f"{workdir}/bids",
                "--hourly", f"{workdir}/hourly", "--daily", f"{workdir}/daily"])
-    got = spark.read.parquet(f"{workdir}/daily")
+    got = read_partitioned(spark, f"{workdir}/daily")
     assert spark_rows(_day(got, "20240307")) == spark_rows(_day(ctr.click_samples(spark, sf0001), "20240307"))
 
 
