@@ -20,14 +20,14 @@ MODEL_FEATURES = ["site", "categoryid", "position", "dt", "nt", "channel", "hour
 
 
 def click_model_pipeline(features: list[str] = MODEL_FEATURES, label: str = "clicked",
-                         reg: float = 0.01) -> Pipeline:
+                         reg: float = 0.01, iterations: int = 20) -> Pipeline:
     idx = [f"{c}_idx" for c in features]
     vec = [f"{c}_vec" for c in features]
     return Pipeline(stages=[
         StringIndexer(inputCols=features, outputCols=idx, handleInvalid="keep"),
         OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
         VectorAssembler(inputCols=vec, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, maxIter=iterations),
     ])
 
 
@@ -36,10 +36,19 @@ def _category(col: str):
     return F.coalesce(F.concat(F.lit("v="), F.col(col).cast("string")), F.lit("missing")).alias(col)
 
 
-def fit_and_save(train: DataFrame, path: str, features: list[str] = MODEL_FEATURES) -> None:
-    """Fit the pipeline on ``train`` and save it (encoding included) under ``path``."""
-    prepared = train.select(*[_category(c) for c in features], F.col("clicked").cast("double"))
-    click_model_pipeline(features).fit(prepared).write().overwrite().save(path)
+def fit_and_save(train: DataFrame, path: str, features: list[str] = MODEL_FEATURES,
+                 iterations: int = 20) -> None:
+    """Fit the pipeline on ``train`` and save it (encoding included) under ``path``.
+
+    The prepared training rows are cached for the duration of the fit (the
+    indexers and the solver each pass over them) and released afterwards.
+    """
+    prepared = train.select(*[_category(c) for c in features],
+                            F.col("clicked").cast("double")).persist()
+    try:
+        click_model_pipeline(features, iterations=iterations).fit(prepared).write().overwrite().save(path)
+    finally:
+        prepared.unpersist()
 
 
 def score_saved(path: str, rows: DataFrame, keys: list[str],

@@ -17,13 +17,9 @@ TIME_FORMAT = "yyyy-MM-dd H:mm:ss"
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """Write a small, reused table to the checkpoint folder and read it from there.
-
-    Cuts the lineage so joins against it do not recompute its aggregation.
-    """
-    from adpulse.session import checkpoint_root
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """A small, reused index table written once, so joins against it do not recompute it."""
+    from adpulse.session import materialize
+    return materialize(df)
 
 
 def frequency_indices(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -34,6 +34,19 @@ def device_site_edges(bids: DataFrame, device: str = "deviceid") -> DataFrame:
             .select(F.col(device).alias("device"), "site").distinct())
 
 
+def busy_site_edges(bids: DataFrame, threshold: int, device: str = "deviceid") -> DataFrame:
+    """Distinct (device, site) edges of sites with more than ``threshold`` rows, in one scan.
+
+    Rows are first counted per (site, device), NULL devices included, so the
+    busy test and the edges come from the same partial aggregate.
+    """
+    pairs = bids.groupBy("site", device).agg(F.count(F.lit(1)).alias("_n"))
+    busy = (pairs.groupBy("site").agg(F.sum("_n").alias("_rows"))
+            .where(F.col("_rows") > threshold).select("site"))
+    return (pairs.where(F.col(device).isNotNull()).join(busy, "site", "left_semi")
+            .select(F.col(device).alias("device"), "site"))
+
+
 def site_audience(edges: DataFrame) -> DataFrame:
     """Distinct devices per site."""
     return edges.groupBy("site").agg(F.count(F.lit(1)).alias("audience"))
@@ -51,10 +64,12 @@ def overlap_blocklist(edges: DataFrame, cover: float = 0.5) -> DataFrame:
     an exact count. The prefix is cut at a device-degree boundary, which may
     only enlarge it, so no per-site sort of devices is needed.
     """
+    from adpulse.session import materialize
     audience = site_audience(edges).where(F.col("audience") > 1)
     graph = edges.join(audience, "site")
     degree = graph.groupBy("device").agg(F.count(F.lit(1)).alias("degree"))
-    graph = graph.join(degree, "device")
+    # The graph is read by five branches below; it is written once.
+    graph = materialize(graph.join(degree, "device"))
 
     need = F.ceil(F.col("audience") * F.lit(cover)).cast("bigint")
     per_degree = (graph.groupBy("site", "audience", "degree").agg(F.count(F.lit(1)).alias("k"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators.fraud import (busy_sites, device_site_edges, gap_regularity,
+from adpulse.operators.fraud import (busy_site_edges, busy_sites, gap_regularity,
                                      keep_busy_sites, merge_blocklists, overlap_blocklist,
                                      regular_site_rate, regular_site_vote, stale_apps)
 from adpulse.plans.adlog import DEFAULT_AS_OF, days_before
@@ -30,8 +30,7 @@ def app_blocklist_from(bids: DataFrame, apps: DataFrame, as_of: str, busy_min: i
                        allow: tuple[str, ...] = (), days: int = BLOCKLIST_DAYS) -> DataFrame:
     """(appid, reason) for overlap and stale apps, from the ``days`` before ``as_of``."""
     window = bids.where(F.substring("bid_hour", 1, 10).isin(days_before(as_of, days)))
-    busy = busy_sites(window, busy_min)
-    overlap = overlap_blocklist(device_site_edges(keep_busy_sites(window, busy)))
+    overlap = overlap_blocklist(busy_site_edges(window, busy_min))
     snapshot = days_before(as_of, 1, "%Y%m%d")[0]
     stale = stale_apps(apps, snapshot, as_of[:4])
     return merge_blocklists({"overlap": overlap, "stale": stale}, allow)

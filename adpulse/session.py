@@ -55,3 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Checkpoint a reused intermediate table into the checkpoint folder and read it back.
+
+    Cuts the lineage, so several branches of a plan (and recomputations after
+    an executor loss) read one written copy instead of recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
