@@ -40,22 +40,28 @@ def seeded_uniform(df: DataFrame, seed: int, cols: list[str]) -> Column:
 
 
 def cap_rows_per_group(df: DataFrame, group: str, cap: int, seed: int,
-                       sigmas: float = 8.0) -> DataFrame:
+                       sigmas: float = 8.0, copies: str | None = None) -> DataFrame:
     """At most ``cap`` rows per group: all rows of small groups, a uniform subset of large ones.
 
     Rows of a group over the cap are pre-filtered on a seeded uniform draw
     with a threshold a few standard deviations above cap / n, then ranked by
     the draw with a distributed numbering and cut at ``cap``; a group that
     falls short after pre-filtering is ranked in full. Only one count per
-    group reaches the Spark driver.
+    group reaches the Spark driver. ``copies`` names a copy-number column
+    the input already has (it is kept); otherwise copies are numbered here.
     """
-    cols = df.columns
-    copies = number_copies(df)
-    keyed = copies.withColumn("_u", seeded_uniform(copies, seed, [*cols, "_copy"]))
+    if copies is None:
+        cols = df.columns
+        numbered, copy_col = number_copies(df), "_copy"
+    else:
+        cols = [c for c in df.columns if c != copies]
+        numbered, copy_col = df, copies
+    keyed = numbered.withColumn("_u", seeded_uniform(numbered, seed, [*cols, copy_col]))
+    drop = ["_u"] if copies else ["_u", "_copy"]
     sizes = {r[group]: r["n"] for r in df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
     big = {g: n for g, n in sizes.items() if n > cap}
     if not big:
-        return keyed.drop("_u", "_copy")
+        return keyed.drop(*drop)
 
     def threshold(n: int) -> float:
         p = cap / n
@@ -71,21 +77,30 @@ def cap_rows_per_group(df: DataFrame, group: str, cap: int, seed: int,
         candidates = keyed.where((F.col("_u") < limit) | F.col(group).isin(short))
     small = candidates.where(~F.col(group).isin(list(big)))
     large = candidates.where(F.col(group).isin(list(big)))
-    order = [F.col(group).asc(), F.col("_u").asc(), *[F.col(c).asc() for c in cols], F.col("_copy").asc()]
+    order = [F.col(group).asc(), F.col("_u").asc(), *[F.col(c).asc() for c in cols], F.col(copy_col).asc()]
     ranked = global_row_number(large, order, "_g")
     starts = ranked.groupBy(group).agg(F.min("_g").alias("_start"))
     kept = (ranked.join(starts, group).where(F.col("_g") - F.col("_start") < cap)
             .drop("_g", "_start"))
-    return small.unionByName(kept).drop("_u", "_copy")
+    return small.unionByName(kept).drop(*drop)
 
 
-def shuffle_order(df: DataFrame, seed: int, name: str = "row_order") -> DataFrame:
-    """Adds ``name`` = 1..N in a random order fixed by the seed and the data."""
-    cols = df.columns
-    copies = number_copies(df)
-    keyed = copies.withColumn("_h", seeded_hash(copies, seed, [*cols, "_copy"]))
-    order = [F.col("_h").asc(), *[F.col(c).asc() for c in cols], F.col("_copy").asc()]
-    return global_row_number(keyed, order, name).drop("_h", "_copy")
+def shuffle_order(df: DataFrame, seed: int, name: str = "row_order",
+                  copies: str | None = None) -> DataFrame:
+    """Adds ``name`` = 1..N in a random order fixed by the seed and the data.
+
+    ``copies`` names a copy-number column the input already has (it is kept).
+    """
+    if copies is None:
+        cols = df.columns
+        numbered, copy_col = number_copies(df), "_copy"
+    else:
+        cols = [c for c in df.columns if c != copies]
+        numbered, copy_col = df, copies
+    keyed = numbered.withColumn("_h", seeded_hash(numbered, seed, [*cols, copy_col]))
+    order = [F.col("_h").asc(), *[F.col(c).asc() for c in cols], F.col(copy_col).asc()]
+    out = global_row_number(keyed, order, name).drop("_h")
+    return out if copies else out.drop("_copy")
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -32,15 +32,21 @@ DEFAULT_SEED = 20240317
 
 def training_rows(samples: DataFrame, as_of: str, days: int = TRAINING_DAYS,
                   cap: int = DAILY_CAP, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Capped, shuffled training rows of the ``days`` before ``as_of`` (yyyy-MM-dd)."""
-    from adpulse.operators.sampling import cap_rows_per_group, shuffle_order
+    """Capped, shuffled training rows of the ``days`` before ``as_of`` (yyyy-MM-dd).
+
+    Identical sample rows are numbered once and the numbered window is
+    checkpointed: the per-day counts, the cap and the ordering all read it.
+    """
+    from adpulse.operators.sampling import cap_rows_per_group, number_copies, shuffle_order
     from adpulse.plans.adlog import days_before
     from adpulse.schemas import TRAINING_COLUMNS
+    from adpulse.session import materialize
 
     window = samples.where(F.col("dateline").isin(days_before(as_of, days, "%Y%m%d")))
-    capped = cap_rows_per_group(window, "dateline", cap, seed)
-    return shuffle_order(capped.select(*TRAINING_COLUMNS), seed + 1).select(
-        *TRAINING_COLUMNS, F.col("row_order").cast("bigint"))
+    numbered = materialize(number_copies(window, "_copy"))
+    capped = cap_rows_per_group(numbered, "dateline", cap, seed, copies="_copy")
+    ordered = shuffle_order(capped, seed + 1, copies="_copy")
+    return ordered.select(*TRAINING_COLUMNS, F.col("row_order").cast("bigint"))
 
 
 def click_training_set(spark: SparkSession, root: str, as_of: str = "2024-03-17",
