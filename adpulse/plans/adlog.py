@@ -2,35 +2,29 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.cleaning import price_band
 from adpulse.operators.adlog import label_ad_log, profile_rows
-from adpulse.operators.logs import parse_kv_log
+from adpulse.operators.logs import kv_log_rejects, parse_kv_log
 from adpulse.operators.topics import (collect_topics, device_topic_profiles,
                                       parse_topic_dictionary, topic_label_counts)
+from adpulse.sources.files import days_before
 from adpulse.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-03-17"
 PROFILE_DAYS = 3
 
 
-def days_before(as_of: str, days: int, fmt: str = "%Y-%m-%d") -> list[str]:
-    """The ``days`` dates before ``as_of`` (yyyy-MM-dd), as_of excluded."""
-    end = dt.date.fromisoformat(as_of)
-    return [(end - dt.timedelta(days=i)).strftime(fmt) for i in range(days, 0, -1)]
-
-
 def labelled_ad_log(spark: SparkSession, root: str) -> DataFrame:
     """Shows (label 0) and clicks (label 1) of source 5 with creative attributes."""
     return label_ad_log(read_table(spark, root, "ad_log_lines"),
                         read_table(spark, root, "creatives"))
 
 
-def _topics(spark: SparkSession, root: str) -> dict[int, list[str]]:
+def topic_dictionary(spark: SparkSession, root: str) -> dict[int, list[str]]:
+    """The topic dictionary of the tables, as {topic_id: keywords} (size-checked)."""
     return collect_topics(parse_topic_dictionary(read_table(spark, root, "topic_lines")))
 
 
@@ -39,13 +33,13 @@ def interest_profiles(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
     """Per device, for each topic seen in the window, whether it only viewed or clicked."""
     log = labelled_ad_log(spark, root)
     if days is not None:
-        log = log.where(F.col("log_day").isin(days_before(as_of, days)))
-    return device_topic_profiles(profile_rows(log), _topics(spark, root))
+        log = log.where(F.col("log_day").isin(days_before(as_of, days, "%Y-%m-%d")))
+    return device_topic_profiles(profile_rows(log), topic_dictionary(spark, root))
 
 
 def topic_label_report(spark: SparkSession, root: str) -> DataFrame:
     """Labelled-log rows per (topic, label); a row counts once in every topic it matches."""
-    return topic_label_counts(labelled_ad_log(spark, root), _topics(spark, root))
+    return topic_label_counts(labelled_ad_log(spark, root), topic_dictionary(spark, root))
 
 
 def ad_price_buckets(spark: SparkSession, root: str) -> DataFrame:
@@ -58,5 +52,4 @@ def ad_price_buckets(spark: SparkSession, root: str) -> DataFrame:
 
 def ad_log_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Ad-log lines set aside because they do not hold exactly 31 tokens, with their width."""
-    from adpulse.operators.logs import kv_log_rejects
     return kv_log_rejects(read_table(spark, root, "ad_log_lines")).select("file_name", "line", "tokens")

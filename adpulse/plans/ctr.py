@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.operators.clickmodel import fit_and_save, score_saved
 from adpulse.operators.samples import click_samples as build_click_samples
+from adpulse.operators.sampling import cap_rows_per_group, number_copies, shuffle_order
+from adpulse.schemas import TRAINING_COLUMNS
+from adpulse.session import materialize, scratch_path
+from adpulse.sources.files import days_before
 from adpulse.sources.tables import read_table
 
 
@@ -37,11 +42,6 @@ def training_rows(samples: DataFrame, as_of: str, days: int = TRAINING_DAYS,
     Identical sample rows are numbered once and the numbered window is
     checkpointed: the per-day counts, the cap and the ordering all read it.
     """
-    from adpulse.operators.sampling import cap_rows_per_group, number_copies, shuffle_order
-    from adpulse.plans.adlog import days_before
-    from adpulse.schemas import TRAINING_COLUMNS
-    from adpulse.session import materialize
-
     window = samples.where(F.col("dateline").isin(days_before(as_of, days, "%Y%m%d")))
     numbered = materialize(number_copies(window, "_copy"))
     capped = cap_rows_per_group(numbered, "dateline", cap, seed, copies="_copy")
@@ -61,9 +61,6 @@ SCORE_DAYS = ("20240315", "20240316")
 
 def click_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Click probability of each later-day request from a model fitted on earlier days."""
-    from adpulse.operators.clickmodel import fit_and_save, score_saved
-    from adpulse.session import scratch_path
-
     samples = click_samples(spark, root)
     path = model_path or scratch_path(spark, "click-model")
     fit_and_save(samples.where(F.col("dateline").between(*TRAIN_DAYS)), path)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from adpulse.operators.fraud import (busy_site_edges, busy_sites, gap_regularity,
                                      keep_busy_sites, merge_blocklists, overlap_blocklist,
                                      regular_site_rate, regular_site_vote, stale_apps)
-from adpulse.plans.adlog import DEFAULT_AS_OF, days_before
+from adpulse.plans.adlog import DEFAULT_AS_OF
+from adpulse.sources.files import days_before
 from adpulse.sources.tables import read_table
 
 PRODUCTION_BLOCKLIST_BUSY_MIN = 300_000
@@ -29,7 +30,7 @@ DEFAULT_SEED = 17
 def app_blocklist_from(bids: DataFrame, apps: DataFrame, as_of: str, busy_min: int,
                        allow: tuple[str, ...] = (), days: int = BLOCKLIST_DAYS) -> DataFrame:
     """(appid, reason) for overlap and stale apps, from the ``days`` before ``as_of``."""
-    window = bids.where(F.substring("bid_hour", 1, 10).isin(days_before(as_of, days)))
+    window = bids.where(F.substring("bid_hour", 1, 10).isin(days_before(as_of, days, "%Y-%m-%d")))
     overlap = overlap_blocklist(busy_site_edges(window, busy_min))
     snapshot = days_before(as_of, 1, "%Y%m%d")[0]
     stale = stale_apps(apps, snapshot, as_of[:4])

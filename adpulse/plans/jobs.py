@@ -20,7 +20,7 @@ from adpulse.operators.audiences import keyword_audience, rank_slots, slot_audie
 from adpulse.operators.fraud import busy_sites, gap_regularity, keep_busy_sites, regular_site_rate
 from adpulse.operators.logs import kv_log_rejects, parse_request_log, request_log_rejects, served_ads
 from adpulse.operators.samples import click_samples
-from adpulse.operators.sampling import shuffle_order
+from adpulse.operators.sampling import number_copies, seeded_hash, shuffle_order
 from adpulse.operators.topics import collect_topics, device_topic_profiles
 from adpulse.plans.ctr import DEFAULT_SEED, training_rows
 from adpulse.plans.fraud import app_blocklist_from
@@ -79,7 +79,6 @@ def labelled_log_export(spark: SparkSession, log_paths: str | list[str], creativ
     partitioned on (day, seeded hash) and sorted within partitions, so every
     day's files are written in parallel and read back in a random order.
     """
-    from adpulse.operators.sampling import number_copies, seeded_hash
     lines = scan_text_logs(spark, log_paths)
     kv_log_rejects(lines).write.mode("overwrite").parquet(rejects_path)
     log = number_copies(label_ad_log(lines, creatives))

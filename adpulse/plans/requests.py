@@ -8,6 +8,7 @@ from adpulse.operators.audiences import (keyword_impressions, keyword_inventory,
                                          request_keyword_flags as flags_of, sensitive_ads,
                                          slot_class_counts)
 from adpulse.operators.logs import first_ads, parse_request_log, request_devices, served_ads
+from adpulse.operators.logs import request_log_rejects as rejects_of
 from adpulse.sources.tables import read_table
 
 # Default keyword list of the game-interest audience (matched as substrings).
@@ -65,5 +66,4 @@ def sensitive_ad_report(spark: SparkSession, root: str, slot: str = DEFAULT_SENS
 
 def request_log_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Request lines (holding 'params:') whose JSON does not parse."""
-    from adpulse.operators.logs import request_log_rejects as rejects
-    return rejects(read_table(spark, root, "request_lines"))
+    return rejects_of(read_table(spark, root, "request_lines"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adpulse.plans.adlog import topic_dictionary
 from adpulse.schemas import SAMPLE_COLUMNS
 from adpulse.session import scratch_path
 from adpulse.sources.streams import stream_table
@@ -45,11 +46,10 @@ def streaming_click_samples(spark: SparkSession, root: str, work: str | None = N
 def streaming_interest_profiles(spark: SparkSession, root: str, work: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Device profiles upserted as ad-log lines stream in (every log day counts)."""
-    from adpulse.plans.adlog import _topics
     work = work or scratch_path(spark, "profiles")
     q = interest_profiles.start_profile_stream(
         spark, stream_table(spark, root, "ad_log_lines", max_files_per_trigger),
-        read_table(spark, root, "creatives"), _topics(spark, root), f"{work}/profiles",
+        read_table(spark, root, "creatives"), topic_dictionary(spark, root), f"{work}/profiles",
         f"{work}/checkpoint")
     q.awaitTermination()
     return interest_profiles.profile_table(spark, f"{work}/profiles")
