@@ -53,7 +53,14 @@ def site_audience(edges: DataFrame) -> DataFrame:
 
 
 def overlap_blocklist(edges: DataFrame, cover: float = 0.5) -> DataFrame:
-    """Sites s sharing at least ``cover`` of their devices with another site t.
+    """Sites covered by another site; see :func:`overlap_pairs`."""
+    return overlap_pairs(edges, cover).select("site").distinct()
+
+
+def overlap_pairs(edges: DataFrame, cover: float = 0.5) -> DataFrame:
+    """(site, other, shared, audience, other_audience, share) for every covering pair.
+
+    Site s is covered by site t when t shares at least ``cover`` of the devices of s.
 
     Both s and t need more than one device. The exact answer is found without
     joining every pair of sites of a device (quadratic for shared or
@@ -91,9 +98,12 @@ def overlap_blocklist(edges: DataFrame, cover: float = 0.5) -> DataFrame:
     overlap = (candidates.join(own, "site")
                .join(shared, ["other", "device"], "left_semi")
                .groupBy("site", "other").agg(F.count(F.lit(1)).alias("overlap")))
+    sizes = audience.select(F.col("site").alias("other"), F.col("audience").alias("other_audience"))
     return (overlap.join(cut.select("site", "need"), "site")
             .where(F.col("overlap") >= F.col("need"))
-            .select("site").distinct())
+            .join(audience, "site").join(sizes, "other")
+            .select("site", "other", F.col("overlap").alias("shared"), "audience", "other_audience",
+                    (F.col("overlap") / F.col("audience")).alias("share")))
 
 
 def parsed_times(bids: DataFrame, device: str = "deviceid") -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators.fraud import (busy_site_edges, busy_sites, gap_regularity,
+from adpulse.operators.fraud import (busy_site_edges, busy_sites, gap_regularity, overlap_pairs,
                                      keep_busy_sites, merge_blocklists, overlap_blocklist,
                                      regular_site_rate, regular_site_vote, stale_apps)
 from adpulse.plans.adlog import DEFAULT_AS_OF
@@ -70,3 +70,11 @@ def busy_site_hours(spark: SparkSession, root: str, min_rows: int = 20) -> DataF
     bids = read_table(spark, root, "bids")
     counts = bids.groupBy("bid_hour", "site").agg(F.count(F.lit(1)).alias("rows"))
     return counts.where(F.col("rows") > min_rows)
+
+
+def app_overlap_pairs(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                      busy_min: int = SAMPLE_TABLE_BUSY_MIN, days: int = BLOCKLIST_DAYS) -> DataFrame:
+    """Why each overlap-blocked app is blocked: every other busy app covering half its devices."""
+    bids = read_table(spark, root, "bids")
+    window = bids.where(F.substring("bid_hour", 1, 10).isin(days_before(as_of, days, "%Y-%m-%d")))
+    return overlap_pairs(busy_site_edges(window, busy_min))

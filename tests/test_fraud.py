@@ -93,3 +93,10 @@ def test_vote_is_exact_for_the_drawn_sample(spark, sf001):
         votes[r.site][0 if expected == "suspicious" else 1] += 1
     for r in out:
         assert r.site_blocked == (votes[r.site][0] > votes[r.site][1])
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_overlap_pairs_match_sql(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    assert_same(fraud.app_overlap_pairs(spark, root), duck_connection(root),
+                reference_sql("app_overlap_pairs"))
