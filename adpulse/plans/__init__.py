@@ -13,10 +13,10 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL statement of a query, read from ``<name>.sql`` beside the plans."""
     return (_HERE / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def statement_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -2,7 +2,7 @@ import hashlib
 
 import pytest
 
-from adpulse.plans import bids, reference_sql
+from adpulse.plans import bids, sql_statement
 from tests.compare import assert_same, duck_connection
 
 SQL_QUERIES = ["device_id_md5", "normalized_device_ids", "placeholder_device_filter",
@@ -15,7 +15,7 @@ SQL_QUERIES = ["device_id_md5", "normalized_device_ids", "placeholder_device_fil
 def test_matches_sql(spark, request, name, tables):
     root = request.getfixturevalue(tables)
     df = getattr(bids, name)(spark, root)
-    assert_same(df, duck_connection(root), reference_sql(name))
+    assert_same(df, duck_connection(root), sql_statement(name))
 
 
 def _java_hash(s: str) -> int:

@@ -1,7 +1,7 @@
 import pytest
 
 from adpulse.operators.binning import chi_merge
-from adpulse.plans import features, models, reference_sql
+from adpulse.plans import features, models, sql_statement
 from tests.compare import assert_same, duck_connection
 
 SQL_QUERIES = {
@@ -26,7 +26,7 @@ SQL_QUERIES = {
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_matches_sql(spark, request, name, tables):
     root = request.getfixturevalue(tables)
-    assert_same(SQL_QUERIES[name](spark, root), duck_connection(root), reference_sql(name))
+    assert_same(SQL_QUERIES[name](spark, root), duck_connection(root), sql_statement(name))
 
 
 def test_chi_merge_hand_case():

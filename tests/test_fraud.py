@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from adpulse.operators.fraud import gap_regularity, overlap_blocklist, regular_site_vote
-from adpulse.plans import fraud, reference_sql
+from adpulse.plans import fraud, sql_statement
 from tests.compare import assert_same, duck_connection
 
 
@@ -12,7 +12,7 @@ from tests.compare import assert_same, duck_connection
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_matches_sql(spark, request, name, tables):
     root = request.getfixturevalue(tables)
-    assert_same(getattr(fraud, name)(spark, root), duck_connection(root), reference_sql(name))
+    assert_same(getattr(fraud, name)(spark, root), duck_connection(root), sql_statement(name))
 
 
 def _edges(spark, sets):
@@ -99,4 +99,4 @@ def test_vote_is_exact_for_the_drawn_sample(spark, sf001):
 def test_overlap_pairs_match_sql(spark, request, tables):
     root = request.getfixturevalue(tables)
     assert_same(fraud.app_overlap_pairs(spark, root), duck_connection(root),
-                reference_sql("app_overlap_pairs"))
+                sql_statement("app_overlap_pairs"))

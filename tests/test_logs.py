@@ -1,6 +1,6 @@
 import pytest
 
-from adpulse.plans import adlog, audiences, reference_sql, requests
+from adpulse.plans import adlog, audiences, sql_statement, requests
 from adpulse.schemas import LABELLED_LOG_COLUMNS
 from tests.compare import assert_same, duck_connection
 
@@ -27,7 +27,7 @@ SQL_QUERIES = {
 def test_matches_sql(spark, request, name, tables):
     root = request.getfixturevalue(tables)
     df = SQL_QUERIES[name](spark, root)
-    assert_same(df, duck_connection(root), reference_sql(name))
+    assert_same(df, duck_connection(root), sql_statement(name))
 
 
 def test_labelled_log_columns(spark, sf0001):
@@ -47,14 +47,14 @@ def test_approx_slot_audience(spark, sf001):
 def test_reject_reports(spark, request, tables):
     root = request.getfixturevalue(tables)
     con = duck_connection(root)
-    assert_same(adlog.ad_log_rejects(spark, root), con, reference_sql("ad_log_rejects"))
-    assert_same(requests.request_log_rejects(spark, root), con, reference_sql("request_log_rejects"))
+    assert_same(adlog.ad_log_rejects(spark, root), con, sql_statement("ad_log_rejects"))
+    assert_same(requests.request_log_rejects(spark, root), con, sql_statement("request_log_rejects"))
 
 
 def test_busy_site_hours(spark, sf001):
     from adpulse.plans import fraud
     assert_same(fraud.busy_site_hours(spark, sf001), duck_connection(sf001),
-                reference_sql("busy_site_hours"))
+                sql_statement("busy_site_hours"))
 
 
 def test_positional_log(spark):

@@ -3,7 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from adpulse.operators.sampling import cap_rows_per_group, shuffle_order
-from adpulse.plans import ctr, reference_sql
+from adpulse.plans import ctr, sql_statement
 from adpulse.schemas import TRAINING_COLUMNS
 from tests.compare import duck_connection
 
@@ -35,7 +35,7 @@ def test_training_set_rows_match_window(spark, sf001):
     assert out.columns == [*TRAINING_COLUMNS, "row_order"]
     got = out.collect()
     con = duck_connection(sf001)
-    sql = reference_sql("click_samples")
+    sql = sql_statement("click_samples")
     want = con.execute(f"SELECT {', '.join(TRAINING_COLUMNS)} FROM ({sql}) "
                        "WHERE dateline BETWEEN '20240302' AND '20240316'").fetchall()
     assert Counter(tuple(r)[:-1] for r in got) == Counter(want)

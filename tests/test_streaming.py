@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.operators.samples import bid_day
-from adpulse.plans import reference_sql, streams
+from adpulse.plans import sql_statement, streams
 from tests.compare import assert_same, duck_connection
 
 def day_of(name):
@@ -75,4 +75,4 @@ def test_restart_between_waves(spark, sf0001, workdir, query, names, static):
     for n, files in split.items():
         _deliver(files[len(files) // 2:], dest, n)
     result = fn(spark, dest, **kwargs)
-    assert_same(result, duck_connection(sf0001), reference_sql(query))
+    assert_same(result, duck_connection(sf0001), sql_statement(query))
