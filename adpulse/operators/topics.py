@@ -12,6 +12,9 @@ from adpulse.functions.text import contains_any, split_trimmed
 TOPIC_SEPARATOR = "："   # U+FF1A between topic id and keywords
 KEYWORD_SEPARATOR = "、"  # U+3001 between keywords
 MAX_DICTIONARY_KEYWORDS = 20_000
+# Dictionaries up to this many keywords become literal expressions; larger
+# ones are matched by joining text substrings with the keywords.
+EXPRESSION_KEYWORDS = 2_000
 
 
 def parse_topic_dictionary(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -89,3 +92,76 @@ def topic_label_counts(rows: DataFrame, topics: dict[int, list[str]],
     return (long.where(F.col("rows") > 0)
             .select(F.col("topic_id").cast("int"), F.col("label").cast("int"),
                     F.col("rows").cast("bigint")))
+
+
+def keyword_count(dictionary: DataFrame) -> int:
+    return dictionary.select("keyword").distinct().count()
+
+
+def _text_topics(texts: DataFrame, dictionary: DataFrame, text_col: str) -> DataFrame:
+    """(text, topic_id) for every dictionary topic with a keyword inside the text.
+
+    Each distinct text is cut into its substrings of the keyword lengths in
+    the dictionary, and the substrings are equi-joined with the keywords, so
+    no keyword list is compiled into an expression or sent whole anywhere.
+    """
+    lengths = sorted(r[0] for r in dictionary.select(F.length("keyword")).distinct().collect())
+    t = F.col(text_col)
+    def substrings(n: int):
+        starts = F.sequence(F.lit(1), F.greatest(F.length(t) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.when(F.length(t) >= n, F.substring(t, i, F.lit(n))))
+    pieces = [substrings(n) for n in lengths]
+    subs = (texts.select(t.alias("_text"), F.explode(F.array_distinct(F.flatten(F.array(*pieces))))
+                         .alias("keyword"))
+            .where(F.col("keyword").isNotNull()))
+    words = dictionary.select("topic_id", "keyword").distinct()
+    return (subs.join(words, "keyword").select(F.col("_text").alias(text_col), "topic_id")
+            .distinct())
+
+
+def lowest_topic_by_join(rows: DataFrame, dictionary: DataFrame, text: str = "_topic_text") -> DataFrame:
+    """Adds ``topic``: the lowest topic with a keyword in column ``text``, else 0 (join path)."""
+    texts = rows.select(text).where(F.col(text).isNotNull()).distinct()
+    lowest = (_text_topics(texts, dictionary, text).groupBy(text)
+              .agg(F.min("topic_id").alias("topic")))
+    return (rows.join(lowest, text, "left")
+            .withColumn("topic", F.coalesce(F.col("topic"), F.lit(0))))
+
+
+def profiles_from_dictionary(rows: DataFrame, dictionary: DataFrame,
+                             limit: int = EXPRESSION_KEYWORDS) -> DataFrame:
+    """Device profiles for a dictionary table of any size (expressions when small, joins when large)."""
+    if keyword_count(dictionary) <= limit:
+        return device_topic_profiles(rows, collect_topics(dictionary))
+    text = F.concat(F.col("title"), F.coalesce(F.col("desc"), F.lit("")))
+    tagged = lowest_topic_by_join(rows.withColumn("_topic_text", text), dictionary)
+    best = tagged.groupBy("imei", "topic").agg(F.max("label").alias("label"))
+    codes = (best.groupBy("imei")
+             .agg(F.sort_array(F.collect_list(topic_code(F.col("topic"), F.col("label"))))
+                  .alias("codes")))
+    return codes.withColumn("line", F.concat(F.col("imei"), F.lit(":"), F.array_join("codes", ",")))
+
+
+def topic_counts_from_dictionary(rows: DataFrame, dictionary: DataFrame,
+                                 columns: tuple[str, ...] = ("title", "desc"),
+                                 limit: int = EXPRESSION_KEYWORDS) -> DataFrame:
+    """Rows per (topic_id, label) for a dictionary table of any size.
+
+    The join path groups interchangeable rows (same texts and label) first,
+    then unions the topics each text column matches, so a row counts once per topic.
+    """
+    if keyword_count(dictionary) <= limit:
+        return topic_label_counts(rows, collect_topics(dictionary), columns)
+    groups = rows.groupBy(*columns, "label").agg(F.count(F.lit(1)).alias("_n"))
+    texts = None
+    for c in columns:
+        part = groups.select(F.col(c).alias("_t")).where(F.col("_t").isNotNull())
+        texts = part if texts is None else texts.unionByName(part)
+    matched = _text_topics(texts.distinct(), dictionary, "_t")
+    hits = None
+    for c in columns:
+        part = groups.join(matched, groups[c] == matched["_t"]).select(*columns, "label", "_n", "topic_id")
+        hits = part if hits is None else hits.unionByName(part)
+    per_group = hits.distinct()
+    return (per_group.groupBy("topic_id", "label").agg(F.sum("_n").cast("bigint").alias("rows"))
+            .select(F.col("topic_id").cast("int"), F.col("label").cast("int"), "rows"))

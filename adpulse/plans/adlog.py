@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from adpulse.functions.cleaning import price_band
 from adpulse.operators.adlog import label_ad_log, profile_rows
 from adpulse.operators.logs import kv_log_rejects, parse_kv_log
-from adpulse.operators.topics import (collect_topics, device_topic_profiles,
-                                      parse_topic_dictionary, topic_label_counts)
+from adpulse.operators.topics import (collect_topics, parse_topic_dictionary,
+                                      profiles_from_dictionary, topic_counts_from_dictionary)
 from adpulse.sources.files import days_before
 from adpulse.sources.tables import read_table
 
@@ -34,12 +34,14 @@ def interest_profiles(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
     log = labelled_ad_log(spark, root)
     if days is not None:
         log = log.where(F.col("log_day").isin(days_before(as_of, days, "%Y-%m-%d")))
-    return device_topic_profiles(profile_rows(log), topic_dictionary(spark, root))
+    dictionary = parse_topic_dictionary(read_table(spark, root, "topic_lines"))
+    return profiles_from_dictionary(profile_rows(log), dictionary)
 
 
 def topic_label_report(spark: SparkSession, root: str) -> DataFrame:
     """Labelled-log rows per (topic, label); a row counts once in every topic it matches."""
-    return topic_label_counts(labelled_ad_log(spark, root), topic_dictionary(spark, root))
+    dictionary = parse_topic_dictionary(read_table(spark, root, "topic_lines"))
+    return topic_counts_from_dictionary(labelled_ad_log(spark, root), dictionary)
 
 
 def ad_price_buckets(spark: SparkSession, root: str) -> DataFrame:

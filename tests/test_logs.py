@@ -62,3 +62,19 @@ def test_positional_log(spark):
     df = spark.createDataFrame([("a||null||c",), ("a||b",), ("x||||z",)], "line string")
     got = [tuple(r) for r in parse_positional_log(df, ["f1", "f2", "f3"], null_token="null").collect()]
     assert sorted(got, key=str) == sorted([("a", None, "c"), ("x", "", "z")], key=str)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_join_path_for_large_dictionaries_matches_expressions(spark, request, tables):
+    from adpulse.operators.adlog import profile_rows
+    from adpulse.operators.topics import (parse_topic_dictionary, profiles_from_dictionary,
+                                          topic_counts_from_dictionary)
+    from tests.compare import spark_rows
+    root = request.getfixturevalue(tables)
+    log = adlog.labelled_ad_log(spark, root)
+    dictionary = parse_topic_dictionary(spark.read.parquet(f"{root}/topic_lines.parquet"))
+    rows = profile_rows(log)
+    assert spark_rows(profiles_from_dictionary(rows, dictionary, limit=0)) == \
+        spark_rows(profiles_from_dictionary(rows, dictionary))
+    assert spark_rows(topic_counts_from_dictionary(log, dictionary, limit=0)) == \
+        spark_rows(topic_counts_from_dictionary(log, dictionary))
