@@ -18,15 +18,25 @@ from adpulse.operators.ordering import global_row_number
 _UNIT = float(2 ** 53)
 
 
-def number_copies(df: DataFrame, name: str = "_copy") -> DataFrame:
+COPY_CHUNK = 100_000
+
+
+def number_copies(df: DataFrame, name: str = "_copy", chunk: int = COPY_CHUNK) -> DataFrame:
     """Each row once per copy, with copy numbers 1..m among identical rows.
 
     Identical rows are counted with a partial aggregate (no task holds all
-    copies of a hot row), then expanded back.
+    copies of a hot row), then expanded back in two steps: chunks of up to
+    ``chunk`` copy numbers are spread over tasks by a hash of the row and the
+    chunk, and each task expands its own chunks.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    return counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_m"))).alias(name))
+    chunks = counted.select(*cols, "_m", F.explode(
+        F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / chunk).cast("int"))).alias("_c"))
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_c")))
+    first = (F.col("_c") * chunk + 1).cast("bigint")
+    last = F.least(F.col("_m"), ((F.col("_c") + 1) * chunk).cast("bigint"))
+    return spread.select(*cols, F.explode(F.sequence(first, last)).alias(name))
 
 
 def seeded_hash(df: DataFrame, seed: int, cols: list[str]) -> Column:

@@ -48,3 +48,15 @@ def test_training_set_cap_applies(spark, sf001):
     assert out.count() == 15 * 100
     days = samples.where(F.col("dateline").between("20240302", "20240316")).groupBy("dateline").count()
     assert days.where(F.col("count") > 100).count() == 15
+
+
+def test_number_copies_spreads_large_repeats(spark):
+    from adpulse.operators.sampling import number_copies
+    rows = [("hot",)] * 250 + [("cold",)] * 3 + [(None,)] * 2
+    df = spark.createDataFrame(rows, "v string")
+    out = number_copies(df, chunk=100).collect()
+    copies = {}
+    for r in out:
+        copies.setdefault(r.v, []).append(r._copy)
+    assert sorted(copies["hot"]) == list(range(1, 251))
+    assert sorted(copies["cold"]) == [1, 2, 3] and sorted(copies[None]) == [1, 2]
