@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.plans.adlog import topic_dictionary
+from adpulse.operators.topics import parse_topic_dictionary
 from adpulse.schemas import SAMPLE_COLUMNS
 from adpulse.session import scratch_path
 from adpulse.sources.streams import stream_table
@@ -49,7 +49,8 @@ def streaming_interest_profiles(spark: SparkSession, root: str, work: str | None
     work = work or scratch_path(spark, "profiles")
     q = interest_profiles.start_profile_stream(
         spark, stream_table(spark, root, "ad_log_lines", max_files_per_trigger),
-        read_table(spark, root, "creatives"), topic_dictionary(spark, root), f"{work}/profiles",
+        read_table(spark, root, "creatives"),
+        parse_topic_dictionary(read_table(spark, root, "topic_lines")), f"{work}/profiles",
         f"{work}/checkpoint")
     q.awaitTermination()
     return interest_profiles.profile_table(spark, f"{work}/profiles")

@@ -76,3 +76,18 @@ def test_restart_between_waves(spark, sf0001, workdir, query, names, static):
         _deliver(files[len(files) // 2:], dest, n)
     result = fn(spark, dest, **kwargs)
     assert_same(result, duck_connection(sf0001), sql_statement(query))
+
+
+def test_profile_stream_join_path(spark, sf0001, workdir):
+    from adpulse.operators.topics import parse_topic_dictionary
+    from adpulse.sources.streams import stream_table
+    from adpulse.streaming import interest_profiles
+    from tests.compare import spark_rows
+    dictionary = parse_topic_dictionary(spark.read.parquet(f"{sf0001}/topic_lines.parquet"))
+    q = interest_profiles.start_profile_stream(
+        spark, stream_table(spark, sf0001, "ad_log_lines"),
+        spark.read.parquet(f"{sf0001}/creatives.parquet"), dictionary,
+        f"{workdir}/profiles", f"{workdir}/checkpoint", limit=0)
+    q.awaitTermination()
+    got = interest_profiles.profile_table(spark, f"{workdir}/profiles")
+    assert spark_rows(got) == spark_rows(streams.streaming_interest_profiles(spark, sf0001))
