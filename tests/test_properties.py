@@ -1,7 +1,6 @@
 """Properties that hold whatever the data, and checks on the physical plans."""
 
 import pytest
-from pyspark.sql import functions as F
 
 import adpulse.plans.adlog as adlog
 import adpulse.plans.audiences as audiences
