@@ -94,8 +94,19 @@ def topic_label_counts(rows: DataFrame, topics: dict[int, list[str]],
                     F.col("rows").cast("bigint")))
 
 
-def keyword_count(dictionary: DataFrame) -> int:
-    return dictionary.select("keyword").distinct().count()
+def small_dictionary(dictionary: DataFrame, limit: int = EXPRESSION_KEYWORDS) -> dict[int, list[str]] | None:
+    """The dictionary as {topic_id: keywords} when it has at most ``limit`` rows, else None.
+
+    One bounded collect (at most ``limit`` + 1 rows) decides between literal
+    expressions and the join path.
+    """
+    rows = dictionary.select("topic_id", "keyword").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    topics: dict[int, list[str]] = defaultdict(list)
+    for r in rows:
+        topics[int(r["topic_id"])].append(r["keyword"])
+    return {t: sorted(set(k)) for t, k in sorted(topics.items())}
 
 
 def _text_topics(texts: DataFrame, dictionary: DataFrame, text_col: str) -> DataFrame:
@@ -131,8 +142,9 @@ def lowest_topic_by_join(rows: DataFrame, dictionary: DataFrame, text: str = "_t
 def profiles_from_dictionary(rows: DataFrame, dictionary: DataFrame,
                              limit: int = EXPRESSION_KEYWORDS) -> DataFrame:
     """Device profiles for a dictionary table of any size (expressions when small, joins when large)."""
-    if keyword_count(dictionary) <= limit:
-        return device_topic_profiles(rows, collect_topics(dictionary))
+    topics = small_dictionary(dictionary, limit)
+    if topics is not None:
+        return device_topic_profiles(rows, topics)
     text = F.concat(F.col("title"), F.coalesce(F.col("desc"), F.lit("")))
     tagged = lowest_topic_by_join(rows.withColumn("_topic_text", text), dictionary)
     best = tagged.groupBy("imei", "topic").agg(F.max("label").alias("label"))
@@ -150,8 +162,9 @@ def topic_counts_from_dictionary(rows: DataFrame, dictionary: DataFrame,
     The join path groups interchangeable rows (same texts and label) first,
     then unions the topics each text column matches, so a row counts once per topic.
     """
-    if keyword_count(dictionary) <= limit:
-        return topic_label_counts(rows, collect_topics(dictionary), columns)
+    topics = small_dictionary(dictionary, limit)
+    if topics is not None:
+        return topic_label_counts(rows, topics, columns)
     groups = rows.groupBy(*columns, "label").agg(F.count(F.lit(1)).alias("_n"))
     texts = None
     for c in columns:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators.adlog import label_ad_log, profile_rows
-from adpulse.operators.topics import (EXPRESSION_KEYWORDS, collect_topics, keyword_count,
-                                      lowest_topic, lowest_topic_by_join, topic_code)
+from adpulse.operators.topics import (EXPRESSION_KEYWORDS, lowest_topic, lowest_topic_by_join,
+                                      small_dictionary, topic_code)
 from adpulse.streaming.batches import latest_per_key, read_batches, write_batch
 
 PROFILE_SCHEMA = "imei string, codes array<string>, line string"
@@ -36,8 +36,8 @@ def start_profile_stream(spark: SparkSession, lines: DataFrame, creatives: DataF
     """
     rows = profile_rows(label_ad_log(lines, creatives))
     text = F.concat(F.col("title"), F.coalesce(F.col("desc"), F.lit("")))
-    if keyword_count(dictionary) <= limit:
-        topics = collect_topics(dictionary)
+    topics = small_dictionary(dictionary, limit)
+    if topics is not None:
         tagged = rows.select("imei", lowest_topic(text, topics).alias("topic"), "label")
 
         def tag(batch: DataFrame) -> DataFrame:
