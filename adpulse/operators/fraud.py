@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.session import materialize
+
 TIME_FORMAT = "yyyy-MM-dd H:mm:ss"
 BUCKET_SECONDS = 3600  # a (device, app, hour) window holds at most 3,600 distinct seconds
 
@@ -71,7 +73,6 @@ def overlap_pairs(edges: DataFrame, cover: float = 0.5) -> DataFrame:
     an exact count. The prefix is cut at a device-degree boundary, which may
     only enlarge it, so no per-site sort of devices is needed.
     """
-    from adpulse.session import materialize
     audience = site_audience(edges).where(F.col("audience") > 1)
     graph = edges.join(audience, "site")
     degree = graph.groupBy("device").agg(F.count(F.lit(1)).alias("degree"))
@@ -85,7 +86,7 @@ def overlap_pairs(edges: DataFrame, cover: float = 0.5) -> DataFrame:
     running = Window.partitionBy("site").orderBy("degree").rowsBetween(Window.unboundedPreceding, 0)
     cut = (per_degree.withColumn("covered", F.sum("k").over(running))
            .where(F.col("covered") >= F.col("prefix"))
-           .groupBy("site").agg(F.min("degree").alias("cut_degree"), F.first("need").alias("need")))
+           .groupBy("site").agg(F.min("degree").alias("cut_degree"), F.max("need").alias("need")))
 
     probes = (graph.join(cut, "site")
               .where((F.col("degree") <= F.col("cut_degree")) & (F.col("degree") > 1))
