@@ -100,3 +100,27 @@ def test_overlap_pairs_match_sql(spark, request, tables):
     root = request.getfixturevalue(tables)
     assert_same(fraud.app_overlap_pairs(spark, root), duck_connection(root),
                 sql_statement("app_overlap_pairs"))
+
+
+def test_gap_profile_matches_brute_force_across_hours(spark):
+    from adpulse.operators.fraud import gap_profile
+    rng = random.Random(11)
+    rows = []
+    for pair in range(40):
+        n = rng.choice([1, 2, 3, 5, 20, 400 if pair == 0 else 8])  # pair 0 is a hot pair
+        step = rng.choice([60, 600, 3599, 3600, 7200])
+        start = rng.randrange(0, 86400 * 3)
+        for i in range(n):
+            ts = start + (i * step if rng.random() < 0.7 else rng.randrange(0, 86400 * 5))
+            rows.append((f"d{pair}", "s", ts))
+            if rng.random() < 0.1:
+                rows.append((f"d{pair}", "s", ts))  # repeated time
+    df = spark.createDataFrame(rows, "device string, site string, ts long")
+    got = {r.device: (r.rows, r.distinct_times, r.distinct_gaps) for r in gap_profile(df).collect()}
+    by_pair = defaultdict(list)
+    for d, _, ts in rows:
+        by_pair[d].append(ts)
+    for d, ts in by_pair.items():
+        uniq = sorted(set(ts))
+        gaps = {b - a for a, b in zip(uniq, uniq[1:])}
+        assert got[d] == (len(ts), len(uniq), len(gaps))
