@@ -113,3 +113,38 @@ def test_slot_report_from_files(spark, sf0001, workdir):
 
 def test_run_stamp():
     assert jobs.run_stamp(dt.datetime(2024, 3, 17, 5)) == "2024-03-17-05"
+
+
+def test_text_exports_round_trip(spark, sf0001, workdir):
+    from adpulse.plans import audiences, fraud
+    feed = spark.read.parquet(f"{sf0001}/feed_events.parquet")
+    bids = spark.read.parquet(f"{sf0001}/bids.parquet")
+    apps = spark.read.parquet(f"{sf0001}/apps.parquet")
+
+    jobs.keyword_audience_export(feed, f"{workdir}/audience")
+    got = Counter(r.value for r in spark.read.text(f"{workdir}/audience").collect())
+    assert got == Counter(r.imei for r in audiences.keyword_click_audience(spark, sf0001).collect())
+
+    jobs.slot_ranking_export(feed, f"{workdir}/slots")
+    files = [p for p in Path(f"{workdir}/slots").iterdir() if p.name.startswith("part-")]
+    assert len(files) == 1
+    lines = [line.split(",") for line in files[0].read_text().splitlines()]
+    assert [int(x[0]) for x in lines] == list(range(1, len(lines) + 1))
+    want = sorted((r["rank"], r.code_id, r.devices)
+                  for r in audiences.slot_audience_ranking(spark, sf0001).collect())
+    assert [(int(a), b, int(c)) for a, b, c in lines] == want
+
+    path = jobs.app_blocklist_export(bids, apps, f"{workdir}/blocklist", "2024-03-17", 10,
+                                     dt.datetime(2024, 3, 17, 5))
+    assert path.endswith("/2024-03-17-05")
+    back = Counter(tuple(line.split(",")) for r in spark.read.text(path).collect() for line in [r.value])
+    assert back == Counter((r.appid, r.reason) for r in fraud.app_blocklist(spark, sf0001).collect())
+
+    jobs.timing_rate_export(bids, f"{workdir}/regular", 10)
+    got = {r.value for r in spark.read.text(f"{workdir}/regular").collect()}
+    assert got == {r.site for r in fraud.timing_rate_blocklist(spark, sf0001).collect()}
+
+    votes = fraud.timing_vote_blocklist(spark, sf0001, fraction=0.2)
+    jobs.timing_vote_export(votes, f"{workdir}/votes")
+    got = {r.value for r in spark.read.text(f"{workdir}/votes").collect()}
+    assert got == {r.site for r in votes.where("site_blocked").collect()}
