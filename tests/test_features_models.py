@@ -80,3 +80,23 @@ def test_approx_bin_edges_within_rank_slack(spark, sf001):
 def test_sample_index_hash_is_23_bits(spark, sf0001):
     rows = features.sample_index_hash(spark, sf0001).select("sample_index").collect()
     assert rows and all(0 <= r[0] < 2 ** 23 for r in rows)
+
+
+def test_rank_edge_paths_on_many_distinct_values(spark):
+    from tests.conftest import data_dir
+    root = str(data_dir() / "sf0.1")  # the only table set with more than 100 distinct floor prices
+    con = duck_connection(root)
+    assert_same(models.bin_label_histogram(spark, root), con, sql_statement("bin_label_histogram"))
+    bins = models.bin_label_histogram(spark, root).collect()
+    assert len(bins) <= 100 and max(r["bin"] for r in bins) == 1e11
+    values = [v for (v,) in con.execute(
+        "SELECT DISTINCT floor_price FROM scored_requests WHERE floor_price >= 0 AND label IS NOT NULL "
+        "ORDER BY 1").fetchall()]
+    n = len(values)
+    assert n > 100
+    edges = sorted((r["i"], r["edge"]) for r in models.approx_bin_edges(spark, root).collect())
+    assert [i for i, _ in edges] == list(range(1, 100))
+    for i, e in edges:
+        assert e in values and abs(values.index(e) - (i * n) // 100) <= 0.01 * n
+    cuts = [r["cut"] for r in models.chi_merge_cut_points(spark, root).orderBy("position").collect()]
+    assert len(cuts) == 5 and cuts == sorted(cuts) and cuts[-1] == 1e11
