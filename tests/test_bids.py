@@ -85,3 +85,33 @@ def test_hash_values_match_brute_force_on_random_text():
     got = hash32_values(pd.Series(values, dtype=object)).tolist()
     for g, v in zip(got, values):
         assert (g is pd.NA) if v is None else g == _java_hash(v)
+
+
+def _ua_fill(value, ua, index):
+    """The user-agent fill rules written out in plain Python, for comparison."""
+    import re
+    if value is None or (value != "Unknown" and value != ""):
+        return value
+    if ua is None:
+        return None
+    tokens = [t for t in re.split(r"[ /\-;_()\[\]%+]", ua) if t != ""]
+    if not tokens:
+        return None
+    parts = re.split(r"; U;|;|\)|%3B", ua)
+    while parts and parts[-1] == "":
+        parts.pop()
+    if (ua.startswith("Dalvik") or ua.startswith("Mozilla")) and len(parts) > 2:
+        structured = [re.split(r" |%", ua)[0].strip(), parts[1].strip(),
+                      parts[2].strip().split(" ")[0], tokens[0].strip()]
+        return structured[index - 1]
+    return tokens[index - 1] if 0 < index < len(tokens) else tokens[0]
+
+
+def test_ua_fill_matches_plain_rules(spark, sf001, odd):
+    for root in (sf001, odd):
+        got = bids.ua_feature_fill(spark, root)
+        raw = spark.read.parquet(f"{root}/bids.parquet").select("req", "dtmodel", "browser", "ua")
+        rows = raw.collect()
+        want = sorted(((r.req, _ua_fill(r.dtmodel, r.ua, 3), _ua_fill(r.browser, r.ua, 1)) for r in rows),
+                      key=str)
+        assert sorted((tuple(r) for r in got.collect()), key=str) == want
