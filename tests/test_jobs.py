@@ -148,3 +148,12 @@ def test_text_exports_round_trip(spark, sf0001, workdir):
     jobs.timing_vote_export(votes, f"{workdir}/votes")
     got = {r.value for r in spark.read.text(f"{workdir}/votes").collect()}
     assert got == {r.site for r in votes.where("site_blocked").collect()}
+
+
+def test_lzo_logs_round_trip(spark, workdir):
+    lines = spark.createDataFrame([("a=1||b=2",), ("中文 line",), ("",)], "value string")
+    lines.coalesce(1).write.option("compression", "io.airlift.compress.lzo.LzopCodec").text(f"{workdir}/lzo")
+    got = [r.line for r in jobs.scan_text_logs(spark, f"{workdir}/lzo/*.lzo", lzo=True).collect()]
+    assert sorted(got) == sorted(["a=1||b=2", "中文 line", ""])
+    names = {r.file_name for r in jobs.scan_text_logs(spark, f"{workdir}/lzo/*.lzo", lzo=True).collect()}
+    assert all(n.endswith(".lzo") for n in names)
