@@ -11,6 +11,8 @@ never change afterwards.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,10 @@ from adpulse.streaming.batches import write_batch
 
 KINDS = ("impressions", "ad_clicks", "bids")
 
+# The three staging streams may run at once in one application; their batch
+# functions run in the Spark driver process, so one lock keeps closing serial.
+_CLOSING = threading.Lock()
+
 
 def _day_of(kind: str) -> F.Column:
     return bid_day(F.col("bid_hour")) if kind == "bids" else F.col("dateline")
@@ -62,6 +68,11 @@ def _emit_days(spark: SparkSession, work: str, days: list[str]) -> None:
 
 def close_ready_days(spark: SparkSession, work: str, final: bool = False) -> list[str]:
     """Emit every day that all streams have moved past (or every staged day when ``final``)."""
+    with _CLOSING:
+        return _close(spark, work, final)
+
+
+def _close(spark: SparkSession, work: str, final: bool) -> list[str]:
     seen = {k: staged_days(spark, work, k) for k in KINDS}
     every = set().union(*seen.values())
     if final:
