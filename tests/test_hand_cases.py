@@ -144,3 +144,15 @@ def test_confusion_ratios_and_roc_boundary(spark):
     scored = spark.createDataFrame([(1, 0.5), (0, 0.4), (1, None)], "label int, score double")
     point = roc_points(scored, [0.5]).first()
     assert point.tpr == 1.0 and point.fpr == 0.0
+
+
+def test_equality_slices_and_unions(spark):
+    from adpulse.operators.cleaning import filter_equals, union_all
+    feed = spark.createDataFrame([("click", "flowinfo", "1"), ("click", "Flowinfo", "1"),
+                                  ("callback", "flowinfo", "2"), (None, "flowinfo", "1")],
+                                 "msg string, style string, code_id string")
+    got = filter_equals(feed, msg="click", style="flowinfo").collect()
+    assert [tuple(r) for r in got] == [("click", "flowinfo", "1")]
+    day1 = spark.createDataFrame([("a", 1)], "k string, v int")
+    day2 = spark.createDataFrame([(2, "b"), (2, "b")], "v int, k string")
+    assert sorted(tuple(r) for r in union_all([day1, day2]).collect()) == [("a", 1), ("b", 2), ("b", 2)]
