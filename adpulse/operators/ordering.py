@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.session import materialize
+
 _PARTITION_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -17,19 +19,16 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     partition (one row per partition, so the offsets are tiny). The order must
     be total (add tie-breakers) for the numbering to be reproducible.
 
-    The counts and the rows read the same range-partitioned shuffle output
-    (Spark reuses the identical exchange); when exchange reuse is switched
-    off, the partitioned rows are checkpointed first so both read one copy.
+    The partitioned rows are checkpointed before they are counted: range
+    boundaries come from a sample, so a second run of the same plan may deal
+    the rows out differently, and counts of one run don't fit the other.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("bigint"), _PARTITION_BITS)))
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        from adpulse.session import checkpoint_root
-        checkpoint_root(df.sparkSession)
-        ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
