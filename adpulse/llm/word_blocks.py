@@ -30,13 +30,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BLOCK_CHARS = 16_000_000
+_TAKE = 1 << 17
 _ROWS = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("documents", pa.bool_()),
                    ("payload", pa.binary())])
 _ROWS_DDL = "block long, part int, documents boolean, payload binary"
 
 
 def pack(value) -> bytes:
-    return zstandard.ZstdCompressor(level=3).compress(pickle.dumps(value, 5))
+    return zstandard.ZstdCompressor(level=9).compress(pickle.dumps(value, 5))
 
 
 def unpack(data: bytes):
@@ -50,17 +51,23 @@ def ragged_take(flat: np.ndarray, lengths: np.ndarray, index: np.ndarray) -> tup
     """
     starts = np.cumsum(lengths) - lengths
     taken = lengths[index]
-    before = np.cumsum(taken) - taken
-    return flat[np.repeat(starts[index] - before, taken) + np.arange(taken.sum())], taken
+    out, done = np.empty(int(taken.sum()), flat.dtype), 0
+    for i in range(0, len(index), _TAKE):
+        some = taken[i:i + _TAKE]
+        before, size = np.cumsum(some) - some, int(some.sum())
+        out[done:done + size] = flat[np.repeat(starts[index[i:i + _TAKE]] - before, some) + np.arange(size)]
+        done += size
+    return out, taken
 
 
-def _planes(slots: np.ndarray) -> np.ndarray:
-    """Bytes of equal weight side by side, which compress better than whole numbers."""
-    return np.ascontiguousarray(slots.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+def planes(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers in as few bytes as the largest needs, bytes of equal weight side by side."""
+    small = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    return np.ascontiguousarray(small.view(np.uint8).reshape(-1, small.itemsize).T)
 
 
-def _numbers(planes: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
+def from_planes(stored: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(stored.T).view(f"<u{len(stored)}").reshape(-1)
 
 
 def _block_rows(block: int, parts: int, kept: list[pa.RecordBatch], slots: list[np.ndarray],
@@ -77,14 +84,15 @@ def _block_rows(block: int, parts: int, kept: list[pa.RecordBatch], slots: list[
         pairs, counts = np.unique(np.repeat(np.arange(len(lengths)), lengths) * width + flat,
                                   return_counts=True)
         lengths, flat = np.bincount(pairs // width, minlength=len(lengths)), pairs % width
-        counts = counts.astype(np.uint32)
+        counts = planes(counts)
     home = np.fromiter((zlib.crc32(w if isinstance(w, bytes) else w.encode()) for w in words),
                        np.uint32, len(words)) % parts
-    yield block, block % parts, True, pack((pa.Table.from_batches(kept), lengths, _planes(flat), counts))
-    by_home = np.argsort(home, kind="stable")
+    yield block, block % parts, True, pack((pa.Table.from_batches(kept), lengths, planes(flat), counts))
+    by_home = order[np.argsort(home[order], kind="stable")]
     cuts = np.flatnonzero(np.diff(home[by_home])) + 1
     for members in np.split(by_home, cuts) if len(words) else []:
-        yield block, int(home[members[0]]), False, pack((rank[members], [words[i] for i in members]))
+        gaps = planes(np.diff(rank[members].astype(np.int64), prepend=0))
+        yield block, int(home[members[0]]), False, pack((gaps, [words[i] for i in members]))
 
 
 def _table(rows: Iterable[tuple[int, int, bool, bytes]]) -> Iterator[pa.RecordBatch]:
@@ -138,14 +146,14 @@ def answer_words(df: DataFrame, text: str, split: Callable[[str], list[str]],
             for row in batch.to_pylist():
                 if not row["documents"]:
                     ask = ask or answerer()
-                    slots, words = unpack(row["payload"])
+                    gaps, words = unpack(row["payload"])
                     fresh = [w for w in words if w not in known]
                     if fresh:
                         lengths, flat = ask(fresh)
                         known.update(zip(fresh, np.split(flat, np.cumsum(lengths)[:-1])))
                     found = [known[w] for w in words]
-                    row["payload"] = pack((slots, np.array([len(f) for f in found], np.uint32),
-                                           np.concatenate(found)))
+                    row["payload"] = pack((gaps, planes(np.array([len(f) for f in found])),
+                                           planes(np.concatenate(found))))
                 yield from _table([tuple(row.values())])
 
     def to_documents(rows: pa.Table) -> pa.Table:
@@ -153,17 +161,19 @@ def answer_words(df: DataFrame, text: str, split: Callable[[str], list[str]],
         for is_documents, payload in zip(rows["documents"], rows["payload"]):
             value = unpack(payload.as_py())
             if is_documents.as_py():
-                kept, sizes, planes, counts = value
+                kept, sizes, placed, counts = value
             else:
-                for values, value_part in zip((slots, lengths, flats), value):
-                    values.append(value_part)
+                gaps, answer_lengths, answers_found = map(from_planes, value)
+                slots.append(np.cumsum(gaps, dtype=np.int64))
+                lengths.append(answer_lengths.astype(np.int64))
+                flats.append(answers_found)
         if slots:
             slots, lengths, flat = np.concatenate(slots), np.concatenate(lengths), np.concatenate(flats)
             order = np.argsort(slots)
-            flat, lengths = ragged_take(flat, lengths.astype(np.int64), order)
+            flat, lengths = ragged_take(flat, lengths, order)
         else:
-            lengths, flat = np.empty(0, np.int64), np.empty(0, np.uint32)
-        made = assemble(sizes, _numbers(planes), counts, lengths, flat)
+            lengths, flat = np.empty(0, np.int64), np.empty(0, np.uint8)
+        made = assemble(sizes, from_planes(placed), None if counts is None else from_planes(counts), lengths, flat)
         return pa.table([*kept.columns, *made], names=[*keep, *(c.name for c in columns)])
 
     return (df.select(text, *keep).mapInArrow(to_blocks, _ROWS_DDL)
