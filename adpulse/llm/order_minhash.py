@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 KMER_WORDS = 3
 COMPONENTS = 64
-_DIGITS = 8
+_DIGITS = 4
 _NONE = "0" * _DIGITS
 _POSITION_BITS = 31  # an array can't hold more words than that
 
