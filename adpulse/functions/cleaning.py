@@ -27,11 +27,17 @@ def scale_micro_price(col: Column, unit: int = 1_000_000) -> Column:
     return exact.cast("bigint")
 
 
+def decimal_number(text: Column) -> Column:
+    """A decimal number written as text; NULL for anything else, such as 'NaN', 'Infinity' or '5d'."""
+    return F.when(text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def price_band(value: Column, width: int = 5, top: int = 10) -> Column:
     """0 up to ``width``; (w, 2w] is 1 and so on; capped at ``top``. NULL stays NULL."""
     return (F.when(value.isNull(), F.lit(None).cast("int"))
             .when(value <= width, F.lit(0))
-            .otherwise(F.least(F.lit(top), (F.ceil(value / width) - 1).cast("int"))))
+            .when(value > width * top, F.lit(top))
+            .otherwise((F.ceil(value / width) - 1).cast("int")))
 
 
 def fill_text_missing(col: Column, token: str = "-1") -> Column:
@@ -39,11 +45,6 @@ def fill_text_missing(col: Column, token: str = "-1") -> Column:
     return F.when(col.isNull() | (col == ""), F.lit(token)).otherwise(col)
 
 
-def label_from_text(col: Column) -> Column:
-    """Exactly '1' is 1; anything else, NULL included, is 0."""
-    return F.when(col == "1", F.lit(1)).otherwise(F.lit(0))
-
-
 # Separators of user-agent tokens, and of the parenthesised system parts.
 _UA_TOKEN_SPLIT = r"[ /\-;_()\[\]%+]"
 _UA_PART_SPLIT = r"; U;|;|\)|%3B"

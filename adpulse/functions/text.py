@@ -40,10 +40,9 @@ def contains_any(cols: list[Column], words: list[str]) -> Column:
     if not words or not cols:
         return F.lit(False)
     tests = [F.coalesce(c.contains(w), F.lit(False)) for c in cols for w in words]
-    out = tests[0]
-    for t in tests[1:]:
-        out = out | t
-    return out
+    while len(tests) > 1:  # a balanced tree, so that long lists don't nest deeply
+        tests = [a | b for a, b in zip(tests[::2], tests[1::2])] + tests[len(tests) & ~1:]
+    return tests[0]
 
 
 def count_words_hit(cols: list[Column], words: list[str]) -> Column:

@@ -26,16 +26,14 @@ def keyword_audience(feed: DataFrame, keywords: list[str]) -> DataFrame:
 
 
 def slot_audience(feed: DataFrame, keywords: list[str]) -> DataFrame:
-    """Distinct clicking devices per slot: (code_id, devices)."""
-    pairs = (keyword_clicks(feed, keywords).where(F.col("imei").isNotNull())
-             .select("code_id", "imei").distinct())
-    return pairs.groupBy("code_id").agg(F.count(F.lit(1)).alias("devices"))
+    """Distinct clicking devices per slot: (code_id, devices); 0 if no click names its device."""
+    return keyword_clicks(feed, keywords).groupBy("code_id").agg(F.count_distinct("imei").alias("devices"))
 
 
-def approx_slot_audience(feed: DataFrame, keywords: list[str], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct clicking devices per slot (HyperLogLog++)."""
+def approx_slot_audience(feed: DataFrame, keywords: list[str]) -> DataFrame:
+    """Estimated distinct clicking devices per slot, by sketches that are exact for small audiences."""
     return (keyword_clicks(feed, keywords).groupBy("code_id")
-            .agg(F.approx_count_distinct("imei", rsd).cast("double").alias("devices")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("imei", F.lit(14))).cast("double").alias("devices")))
 
 
 def rank_slots(slots: DataFrame) -> DataFrame:

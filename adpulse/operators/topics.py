@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.text import contains_any, split_trimmed
+from adpulse.functions.text import split_trimmed
 
 TOPIC_SEPARATOR = "："   # U+FF1A between topic id and keywords
 KEYWORD_SEPARATOR = "、"  # U+3001 between keywords
-MAX_DICTIONARY_KEYWORDS = 20_000
-# Dictionaries up to this many keywords become literal expressions; larger
-# ones are matched by joining text substrings with the keywords.
-EXPRESSION_KEYWORDS = 2_000
 
 
 def parse_topic_dictionary(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -29,86 +23,11 @@ def parse_topic_dictionary(lines: DataFrame, line_col: str = "line") -> DataFram
             .distinct())
 
 
-def collect_topics(dictionary: DataFrame,
-                   max_keywords: int = MAX_DICTIONARY_KEYWORDS) -> dict[int, list[str]]:
-    """The dictionary as {topic_id: keywords}, after checking it is small enough.
-
-    A dictionary becomes literal expressions, so its size is bounded here
-    before anything reaches the Spark driver.
-    """
-    rows = dictionary.select("topic_id", "keyword").limit(max_keywords + 1).collect()
-    if len(rows) > max_keywords:
-        raise ValueError(f"topic dictionary exceeds {max_keywords} keywords")
-    topics: dict[int, list[str]] = defaultdict(list)
-    for r in rows:
-        topics[int(r["topic_id"])].append(r["keyword"])
-    return {t: sorted(set(k)) for t, k in sorted(topics.items())}
-
-
-def lowest_topic(text: Column, topics: dict[int, list[str]]) -> Column:
-    """Lowest topic id with a keyword inside ``text``, else 0."""
-    out = None
-    for topic_id in sorted(topics):
-        test = contains_any([text], topics[topic_id])
-        out = F.when(test, F.lit(topic_id)) if out is None else out.when(test, F.lit(topic_id))
-    return F.lit(0) if out is None else out.otherwise(F.lit(0))
-
-
 def topic_code(topic: Column, label: Column) -> Column:
     """Topic zero-padded to at least two digits, followed by the label."""
     return F.concat(F.format_string("%02d", topic), label.cast("string"))
 
 
-def device_topic_profiles(rows: DataFrame, topics: dict[int, list[str]]) -> DataFrame:
-    """Per device, one code per topic seen, a click beating a view; sorted codes and a line.
-
-    Input columns: imei, title, desc, label. The largest label is found per
-    (device, topic) with a partial aggregate, so a device's list holds at most
-    one entry per topic however many events it has.
-    """
-    text = F.concat(F.col("title"), F.coalesce(F.col("desc"), F.lit("")))
-    tagged = rows.select("imei", lowest_topic(text, topics).alias("topic"), "label")
-    best = tagged.groupBy("imei", "topic").agg(F.max("label").alias("label"))
-    codes = (best.groupBy("imei")
-             .agg(F.sort_array(F.collect_list(topic_code(F.col("topic"), F.col("label"))))
-                  .alias("codes")))
-    return codes.withColumn("line", F.concat(F.col("imei"), F.lit(":"),
-                                             F.array_join("codes", ",")))
-
-
-def topic_label_counts(rows: DataFrame, topics: dict[int, list[str]],
-                       columns: tuple[str, ...] = ("title", "desc")) -> DataFrame:
-    """Rows per (topic_id, label); topics overlap, so a row counts in each it matches.
-
-    One aggregation computes a counter per topic (no explode of matches).
-    """
-    cols = [F.col(c) for c in columns]
-    ids = sorted(topics)
-    sums = [F.sum(F.when(contains_any(cols, topics[t]), 1).otherwise(0)).alias(f"t{t}")
-            for t in ids]
-    per_label = rows.groupBy("label").agg(*sums)
-    stack = ", ".join(f"{t}, t{t}" for t in ids)
-    long = per_label.select("label", F.expr(f"stack({len(ids)}, {stack}) as (topic_id, rows)"))
-    return (long.where(F.col("rows") > 0)
-            .select(F.col("topic_id").cast("int"), F.col("label").cast("int"),
-                    F.col("rows").cast("bigint")))
-
-
-def small_dictionary(dictionary: DataFrame, limit: int = EXPRESSION_KEYWORDS) -> dict[int, list[str]] | None:
-    """The dictionary as {topic_id: keywords} when it has at most ``limit`` rows, else None.
-
-    One bounded collect (at most ``limit`` + 1 rows) decides between literal
-    expressions and the join path.
-    """
-    rows = dictionary.select("topic_id", "keyword").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    topics: dict[int, list[str]] = defaultdict(list)
-    for r in rows:
-        topics[int(r["topic_id"])].append(r["keyword"])
-    return {t: sorted(set(k)) for t, k in sorted(topics.items())}
-
-
 def _text_topics(texts: DataFrame, dictionary: DataFrame, text_col: str) -> DataFrame:
     """(text, topic_id) for every dictionary topic with a keyword inside the text.
 
@@ -118,6 +37,9 @@ def _text_topics(texts: DataFrame, dictionary: DataFrame, text_col: str) -> Data
     """
     lengths = sorted(r[0] for r in dictionary.select(F.length("keyword")).distinct().collect())
     t = F.col(text_col)
+    if not lengths:
+        return texts.select(t, F.lit(None).cast("int").alias("topic_id")).where(F.lit(False))
+
     def substrings(n: int):
         starts = F.sequence(F.lit(1), F.greatest(F.length(t) - n + 1, F.lit(1)))
         return F.transform(starts, lambda i: F.when(F.length(t) >= n, F.substring(t, i, F.lit(n))))
@@ -131,7 +53,7 @@ def _text_topics(texts: DataFrame, dictionary: DataFrame, text_col: str) -> Data
 
 
 def lowest_topic_by_join(rows: DataFrame, dictionary: DataFrame, text: str = "_topic_text") -> DataFrame:
-    """Adds ``topic``: the lowest topic with a keyword in column ``text``, else 0 (join path)."""
+    """Adds ``topic``: the lowest topic with a keyword in column ``text``, else 0."""
     texts = rows.select(text).where(F.col(text).isNotNull()).distinct()
     lowest = (_text_topics(texts, dictionary, text).groupBy(text)
               .agg(F.min("topic_id").alias("topic")))
@@ -139,12 +61,12 @@ def lowest_topic_by_join(rows: DataFrame, dictionary: DataFrame, text: str = "_t
             .withColumn("topic", F.coalesce(F.col("topic"), F.lit(0))))
 
 
-def profiles_from_dictionary(rows: DataFrame, dictionary: DataFrame,
-                             limit: int = EXPRESSION_KEYWORDS) -> DataFrame:
-    """Device profiles for a dictionary table of any size (expressions when small, joins when large)."""
-    topics = small_dictionary(dictionary, limit)
-    if topics is not None:
-        return device_topic_profiles(rows, topics)
+def profiles_from_dictionary(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per device, one code per topic seen, a click beating a view; sorted codes and a line.
+
+    Input columns: imei, title, desc, label. Each distinct text is classified
+    once, whatever the size of the dictionary.
+    """
     text = F.concat(F.col("title"), F.coalesce(F.col("desc"), F.lit("")))
     tagged = lowest_topic_by_join(rows.withColumn("_topic_text", text), dictionary)
     best = tagged.groupBy("imei", "topic").agg(F.max("label").alias("label"))
@@ -155,16 +77,12 @@ def profiles_from_dictionary(rows: DataFrame, dictionary: DataFrame,
 
 
 def topic_counts_from_dictionary(rows: DataFrame, dictionary: DataFrame,
-                                 columns: tuple[str, ...] = ("title", "desc"),
-                                 limit: int = EXPRESSION_KEYWORDS) -> DataFrame:
+                                 columns: tuple[str, ...] = ("title", "desc")) -> DataFrame:
     """Rows per (topic_id, label) for a dictionary table of any size.
 
-    The join path groups interchangeable rows (same texts and label) first,
-    then unions the topics each text column matches, so a row counts once per topic.
+    It groups interchangeable rows (same texts and label) first,
+    then unites the topics each text column matches, so a row counts once per topic.
     """
-    topics = small_dictionary(dictionary, limit)
-    if topics is not None:
-        return topic_label_counts(rows, topics, columns)
     groups = rows.groupBy(*columns, "label").agg(F.count(F.lit(1)).alias("_n"))
     texts = None
     for c in columns:

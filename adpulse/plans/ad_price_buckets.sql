@@ -40,7 +40,7 @@ ad_lines AS (
     FROM ad_tokens
     WHERE coalesce(list_max(list_transform(t, lambda x, i: CASE WHEN x <> '' THEN i ELSE 0 END)), 0) = 31
 ),
-prices AS (SELECT DISTINCT winprice, TRY_CAST(winprice AS DOUBLE) AS value
+prices AS (SELECT DISTINCT winprice, CASE WHEN regexp_matches(winprice, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$') THEN TRY_CAST(winprice AS DOUBLE) END AS value
            FROM ad_lines WHERE winprice IS NOT NULL)
 SELECT winprice, value,
        CAST(CASE WHEN value IS NULL THEN NULL WHEN value <= 5 THEN 0

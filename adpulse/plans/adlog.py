@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.cleaning import price_band
+from adpulse.functions.cleaning import decimal_number, price_band
 from adpulse.operators.adlog import label_ad_log, profile_rows
 from adpulse.operators.logs import kv_log_rejects, parse_kv_log
 from adpulse.operators.topics import (parse_topic_dictionary, profiles_from_dictionary,
@@ -43,7 +43,7 @@ def ad_price_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Price band of each distinct win price in the ad log."""
     parsed = parse_kv_log(read_table(spark, root, "ad_log_lines"))
     prices = parsed.select("winprice").where(F.col("winprice").isNotNull()).distinct()
-    value = F.col("winprice").try_cast("double")
+    value = decimal_number(F.col("winprice"))
     return prices.select("winprice", value.alias("value"), price_band(value).alias("bucket"))
 
 

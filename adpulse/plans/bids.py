@@ -94,8 +94,8 @@ def hashed_features(spark: SparkSession, root: str, columns: list[str] | None =
     return pairs.withColumn("bucket", hash_bucket(F.col("value"), space))
 
 
-def approx_site_audience(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct devices per app (HyperLogLog++; NULL devices not counted)."""
+def approx_site_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct devices per app (NULL devices not counted), exact for small audiences."""
     bids = read_table(spark, root, "bids")
     return (bids.groupBy("site")
-            .agg(F.approx_count_distinct("deviceid", rsd).cast("double").alias("devices")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("deviceid", F.lit(14))).cast("double").alias("devices")))

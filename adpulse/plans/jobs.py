@@ -21,7 +21,7 @@ from adpulse.operators.fraud import busy_sites, gap_regularity, keep_busy_sites,
 from adpulse.operators.logs import kv_log_rejects, parse_request_log, request_log_rejects, served_ads
 from adpulse.operators.samples import click_samples
 from adpulse.operators.sampling import number_copies, seeded_hash
-from adpulse.operators.topics import collect_topics, device_topic_profiles
+from adpulse.operators.topics import profiles_from_dictionary
 from adpulse.plans.ctr import DEFAULT_SEED, training_rows
 from adpulse.plans.fraud import app_blocklist_from
 from adpulse.plans.requests import GAME_KEYWORDS
@@ -47,16 +47,19 @@ def click_samples_day(spark: SparkSession, impressions_root: str, clicks_root: s
                       channels: list[str] | None = None) -> None:
     """Samples of one day (yyyyMMdd): one table per bid hour, then 10 daily files.
 
-    Rerunning a day replaces that day's hours and daily folder only.
+    Rerunning a day replaces all hours and the daily folder of that day, and
+    nothing else, also if the day now has fewer hours or no samples.
     """
     shows = scan_day_partitions(spark, impressions_root, [day])
     clicks = scan_day_partitions(spark, clicks_root, [day])
     d = dt.datetime.strptime(day, "%Y%m%d").strftime("%Y-%m-%d")
     bids = scan_channel_hours(spark, bids_root, f"{d}-00", f"{d}-23", channels)
     samples = click_samples(shows, clicks, bids, keep=("bid_hour",))
-    sink_parquet(samples, hourly_root, ["bid_hour"])
-    compact_partitions(spark, hourly_root, daily_root, F.col("bid_hour").startswith(d),
-                       ["dateline"], DAILY_FILES, drop=["bid_hour"])
+    hours = f"{hourly_root}/day={day}"
+    samples.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bid_hour").parquet(hours)
+    written = spark.read.schema(samples.schema).parquet(hours)
+    (written.drop("bid_hour", "dateline").repartition(DAILY_FILES).write.mode("overwrite")
+     .parquet(f"{daily_root}/dateline={day}"))
 
 
 def training_export(spark: SparkSession, daily_root: str, out_path: str, as_of: str,
@@ -77,7 +80,8 @@ def labelled_log_export(spark: SparkSession, log_paths: str | list[str], creativ
 
     Lines of the wrong width are written to ``rejects_path``. Rows are range
     partitioned on (day, seeded hash) and sorted within partitions, so every
-    day's files are written in parallel and read back in a random order.
+    day's files are written in parallel and read back in a random order. Only
+    the folders of days in the input are replaced.
     """
     lines = scan_text_logs(spark, log_paths)
     kv_log_rejects(lines).write.mode("overwrite").parquet(rejects_path)
@@ -86,7 +90,7 @@ def labelled_log_export(spark: SparkSession, log_paths: str | list[str], creativ
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (keyed.repartitionByRange(parts, "log_day", "_h")
                .sortWithinPartitions("log_day", "_h").drop("_h", "_copy"))
-    (ordered.write.mode("overwrite").option("sep", "||").option("ignoreLeadingWhiteSpace", "false")
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("sep", "||").option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").partitionBy("log_day").csv(out_root))
 
 
@@ -104,8 +108,7 @@ def interest_profile_export(spark: SparkSession, export_root: str, dictionary_pa
     """One ``imei:code,code`` line per device from three days of exported labelled logs."""
     window = days_before(as_of, days, "%Y-%m-%d")
     log = read_labelled_log_export(spark, export_root, window)
-    topics = collect_topics(scan_topic_dictionary(spark, dictionary_path))
-    profiles = device_topic_profiles(profile_rows(log), topics)
+    profiles = profiles_from_dictionary(profile_rows(log), scan_topic_dictionary(spark, dictionary_path))
     sink_text_lines(profiles, "line", out_path)
 
 
@@ -173,6 +176,11 @@ def main(argv: list[str] | None = None) -> None:
     tr.add_argument("--daily", required=True)
     tr.add_argument("--out", required=True)
     tr.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    ip = sub.add_parser("interest_profiles", help="export labelled logs, then write three-day device profiles")
+    ip.add_argument("--as-of", required=True, help="yyyy-MM-dd; profiles cover the three days before it")
+    ip.add_argument("--logs", required=True, nargs="+", help="ad-log text files to export first")
+    for name in ("creatives", "exports", "rejects", "dictionary", "out"):
+        ip.add_argument(f"--{name}", required=True)
     args = parser.parse_args(argv)
 
     from adpulse.session import build_session
@@ -182,6 +190,9 @@ def main(argv: list[str] | None = None) -> None:
                           args.daily, args.day, args.channels)
     elif args.job == "training_set":
         training_export(spark, args.daily, args.out, args.as_of, args.seed)
+    elif args.job == "interest_profiles":
+        labelled_log_export(spark, args.logs, spark.read.parquet(args.creatives), args.exports, args.rejects)
+        interest_profile_export(spark, args.exports, args.dictionary, args.out, args.as_of)
 
 
 if __name__ == "__main__":

@@ -26,6 +26,14 @@ def compact_partitions(spark: SparkSession, src: str, dst: str, where: Column,
     sink_parquet(rows, dst, partition_by, files)
 
 
+def _laid_out(df: DataFrame, single_file: bool, order_by: list[str] | None) -> DataFrame:
+    """Rows in the order of the files to write; a single file is sorted after its rows have met."""
+    if single_file:
+        one = df.repartition(1)
+        return one.sortWithinPartitions(*order_by) if order_by else one
+    return df.orderBy(*order_by) if order_by else df
+
+
 def sink_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool = False,
                    order_by: list[str] | None = None, header: bool = False) -> None:
     """Headerless (by default) delimited text; NULL is written as an unquoted empty field.
@@ -33,10 +41,7 @@ def sink_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool =
     Values keep their surrounding spaces. Empty strings are written quoted (``""``), so NULL, '' and the text 'null'
     stay distinct when read back with :func:`adpulse.sources.files.scan_csv`.
     """
-    out = df.orderBy(*order_by) if order_by else df
-    if single_file:
-        out = out.coalesce(1)
-    (out.write.mode("overwrite").option("sep", sep).option("header", str(header).lower())
+    (_laid_out(df, single_file, order_by).write.mode("overwrite").option("sep", sep).option("header", str(header).lower())
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
@@ -45,11 +50,7 @@ def sink_text_lines(df: DataFrame, line: Column | str, path: str, single_file: b
                     order_by: list[str] | None = None) -> None:
     """One text line per row."""
     col = F.col(line) if isinstance(line, str) else line
-    out = df.orderBy(*order_by) if order_by else df
-    out = out.select(col.alias("value"))
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    _laid_out(df, single_file, order_by).select(col.alias("value")).write.mode("overwrite").text(path)
 
 
 def sink_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",

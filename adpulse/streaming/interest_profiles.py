@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators.adlog import label_ad_log, profile_rows
-from adpulse.operators.topics import (EXPRESSION_KEYWORDS, lowest_topic, lowest_topic_by_join,
-                                      small_dictionary, topic_code)
+from adpulse.operators.topics import lowest_topic_by_join, topic_code
 from adpulse.streaming.batches import latest_per_key, read_batches, write_batch
 
 PROFILE_SCHEMA = "imei string, codes array<string>, line string"
@@ -28,28 +27,17 @@ def _profiles(pairs: DataFrame) -> DataFrame:
 
 def start_profile_stream(spark: SparkSession, lines: DataFrame, creatives: DataFrame,
                          dictionary: DataFrame, table: str, checkpoint: str,
-                         available_now: bool = True, limit: int = EXPRESSION_KEYWORDS):
+                         available_now: bool = True):
     """Start the profile stream over a stream of (file_name, line) rows.
 
-    ``dictionary`` holds (topic_id, keyword); a small one is compiled into the
-    stream's expressions, a large one is joined inside each micro-batch.
+    ``dictionary`` holds (topic_id, keyword) and is joined inside each micro-batch.
     """
     rows = profile_rows(label_ad_log(lines, creatives))
     text = F.concat(F.col("title"), F.coalesce(F.col("desc"), F.lit("")))
-    topics = small_dictionary(dictionary, limit)
-    if topics is not None:
-        tagged = rows.select("imei", lowest_topic(text, topics).alias("topic"), "label")
-
-        def tag(batch: DataFrame) -> DataFrame:
-            return batch
-    else:
-        tagged = rows.select("imei", text.alias("_topic_text"), "label")
-
-        def tag(batch: DataFrame) -> DataFrame:
-            return lowest_topic_by_join(batch, dictionary).select("imei", "topic", "label")
+    tagged = rows.select("imei", text.alias("_topic_text"), "label")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = tag(batch).groupBy("imei", "topic").agg(F.max("label").alias("label"))
+        fresh = lowest_topic_by_join(batch, dictionary).groupBy("imei", "topic").agg(F.max("label").alias("label"))
         stored = read_batches(spark, table, before=batch_id)
         pairs = fresh
         if stored is not None:

@@ -10,7 +10,7 @@ from adpulse.operators.evaluation import confusion_metrics, roc_points, score_se
 from adpulse.operators.features import fixed_one_hot_text
 from adpulse.operators.logs import parse_kv_log, parse_page_views, parse_request_log, resolve_user_labels, served_ads
 from adpulse.operators.samples import click_samples
-from adpulse.operators.topics import device_topic_profiles, lowest_topic
+from adpulse.operators.topics import lowest_topic_by_join, profiles_from_dictionary
 from adpulse.plans.features import FIXED_VOCABULARIES
 from adpulse.schemas import AD_LOG_FIELDS
 
@@ -86,21 +86,22 @@ def test_region_lookup_needs_exactly_one_row(spark):
 
 
 def test_profile_codes(spark):
-    topics = {1: ["ring", "gear"], 2: ["red"], 3: ["PROMO"]}
+    topics = spark.createDataFrame([(1, "ring"), (1, "gear"), (2, "red"), (3, "PROMO")], "topic_id int, keyword string")
     rows = spark.createDataFrame([
         ("dev1", "red ring", "x", 0), ("dev1", "gear", None, 1),   # topic 1 viewed and clicked
         ("dev1", "red", "", 0),                                    # topic 2 viewed
         ("dev1", "plain", "text", 0),                              # no topic
         ("null", "red", "x", 1), ("ab", "red", "x", 1),            # not devices
     ], "imei string, title string, desc string, label int")
-    got = {r.imei: r.line for r in device_topic_profiles(profile_rows(rows), topics).collect()}
+    got = {r.imei: r.line for r in profiles_from_dictionary(profile_rows(rows), topics).collect()}
     assert got == {"dev1": "dev1:000,011,020"}
 
 
 def test_topic_match_spans_title_and_description(spark):
     df = spark.createDataFrame([("red ri", "ng"), ("ring", None)], "title string, desc string")
     text = F.concat(F.col("title"), F.coalesce(F.col("desc"), F.lit("")))
-    got = [r.t for r in df.select(lowest_topic(text, {1: ["ring"], 2: ["red"]}).alias("t")).collect()]
+    topics = spark.createDataFrame([(1, "ring"), (2, "red")], "topic_id int, keyword string")
+    got = [r.topic for r in lowest_topic_by_join(df.select(text.alias("_topic_text")), topics).collect()]
     assert got == [1, 1]
 
 
@@ -156,3 +157,18 @@ def test_equality_slices_and_unions(spark):
     day1 = spark.createDataFrame([("a", 1)], "k string, v int")
     day2 = spark.createDataFrame([(2, "b"), (2, "b")], "v int, k string")
     assert sorted(tuple(r) for r in union_all([day1, day2]).collect()) == [("a", 1), ("b", 2), ("b", 2)]
+
+
+def test_price_bands_of_odd_numbers(spark):
+    from adpulse.functions.cleaning import decimal_number, price_band
+    df = spark.createDataFrame([("99999999999",), ("NaN",), ("Infinity",), ("5d",), ("5",), ("10.5",)], "p string")
+    value = decimal_number(F.col("p"))
+    assert [tuple(r) for r in df.select(value, price_band(value)).collect()] == [
+        (99999999999.0, 10), (None, None), (None, None), (None, None), (5.0, 0), (10.5, 2)]
+
+
+def test_slot_without_named_devices_counts_zero(spark):
+    from adpulse.operators.audiences import slot_audience
+    feed = spark.createDataFrame([("s1", "a game", None, "flowinfo", "app_noticeUrl_click", None)],
+                                 "code_id string, ad_title string, ad_desc string, style string, msg string, imei string")
+    assert [tuple(r) for r in slot_audience(feed, ["game"]).collect()] == [("s1", 0)]

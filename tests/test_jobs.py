@@ -35,7 +35,7 @@ def test_click_samples_day_job(spark, sf0001, workdir):
         assert spark_rows(_day(daily, day)) == spark_rows(_day(want, day))
         files = list(Path(f"{workdir}/daily/dateline={day}").glob("*.parquet"))
         assert len(files) == min(10, _day(want, day).count())
-    hours = {p.name for p in Path(f"{workdir}/hourly").glob("bid_hour=*")}
+    hours = {p.name for p in Path(f"{workdir}/hourly").glob("day=*/bid_hour=*")}
     assert hours and all(h[9:19] in ("2024-03-05", "2024-03-06") for h in hours)
 
 

@@ -64,17 +64,22 @@ def test_positional_log(spark):
     assert sorted(got, key=str) == sorted([("a", None, "c"), ("x", "", "z")], key=str)
 
 
-@pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_join_path_for_large_dictionaries_matches_expressions(spark, request, tables):
-    from adpulse.operators.adlog import profile_rows
-    from adpulse.operators.topics import (parse_topic_dictionary, profiles_from_dictionary,
-                                          topic_counts_from_dictionary)
-    from tests.compare import spark_rows
-    root = request.getfixturevalue(tables)
-    log = adlog.labelled_ad_log(spark, root)
-    dictionary = parse_topic_dictionary(spark.read.parquet(f"{root}/topic_lines.parquet"))
-    rows = profile_rows(log)
-    assert spark_rows(profiles_from_dictionary(rows, dictionary, limit=0)) == \
-        spark_rows(profiles_from_dictionary(rows, dictionary))
-    assert spark_rows(topic_counts_from_dictionary(log, dictionary, limit=0)) == \
-        spark_rows(topic_counts_from_dictionary(log, dictionary))
+def test_topics_of_long_and_empty_dictionaries(spark):
+    from adpulse.operators.topics import profiles_from_dictionary, topic_counts_from_dictionary
+    rows = spark.createDataFrame([("dev1", "a word4999 here", None, 1), ("dev1", "nothing", "word1 too", 0)],
+                                 "imei string, title string, desc string, label int")
+    words = spark.range(5000).selectExpr("7 as topic_id", "concat('word', id) as keyword")
+    assert [r.line for r in profiles_from_dictionary(rows, words).collect()] == ["dev1:071"]
+    assert {(r.topic_id, r.label, r.rows) for r in topic_counts_from_dictionary(rows, words).collect()} == {
+        (7, 0, 1), (7, 1, 1)}
+    none = words.where("false")
+    assert [r.line for r in profiles_from_dictionary(rows, none).collect()] == ["dev1:001"]
+    assert topic_counts_from_dictionary(rows, none).count() == 0
+
+
+def test_long_keyword_lists_compile(spark):
+    from adpulse.functions.text import contains_any
+    df = spark.createDataFrame([("has word1999 in it",), ("none",), (None,)], "t string")
+    assert [r[0] for r in df.select(contains_any([df.t], [f"word{i}" for i in range(1000, 3000)])).collect()] == [
+        True, False, False]
+
