@@ -87,7 +87,7 @@ def test_profile_stream_join_path(spark, sf0001, workdir):
     q = interest_profiles.start_profile_stream(
         spark, stream_table(spark, sf0001, "ad_log_lines"),
         spark.read.parquet(f"{sf0001}/creatives.parquet"), dictionary,
-        f"{workdir}/profiles", f"{workdir}/checkpoint", limit=0)
+        f"{workdir}/profiles", f"{workdir}/checkpoint")
     q.awaitTermination()
     got = interest_profiles.profile_table(spark, f"{workdir}/profiles")
     assert spark_rows(got) == spark_rows(streams.streaming_interest_profiles(spark, sf0001))
