@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import SparkFiles, TaskContext
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +46,9 @@ class _Tokens:
         words = (text or "").encode().lower().split()
         if len(self.known) > 1_000_000:
             self.known.clear()
-        for w in set(words) - self.known.keys():
-            self.known[w] = xxhash.xxh64_intdigest(w)
+        for w in set(words):
+            if w not in self.known:
+                self.known[w] = xxhash.xxh64_intdigest(w)
         return np.append(np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words)), _END)
 
 

@@ -55,8 +55,9 @@ class _Hashes:
         if len(self.words) > 1_000_000:
             self.words.clear()
         known, digest = self.words, xxhash.xxh64_intdigest
-        for w in set(words) - known.keys():
-            known[w] = digest(w)
+        for w in set(words):
+            if w not in known:
+                known[w] = digest(w)
         self._powers(len(words) + 1)
         hashed = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
         return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashed * self.up[:len(words)], dtype=np.uint64)])
