@@ -76,14 +76,14 @@ def link_quotes(messages: DataFrame, key: str, text: str) -> DataFrame:
     # Every round doubles the number of replies that a jump towards the first message spans.
     jumps = materialize(distinct.select("id").distinct().join(parents, "id", "left").select(
         "id", F.coalesce("parent", "id").alias("top"), F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth")))
-    while True:
+    jumps = jumps.withColumn("open", F.col("depth") > 0)
+    while not jumps.where("open").isEmpty():
         above = jumps.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        further = materialize(jumps.join(above, "top").select(
+        further = jumps.where("open").join(above, "top").select(
             "id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"),
-            (F.col("more") > 0).alias("moved")))
-        jumps = further.drop("moved")
-        if further.where("moved").isEmpty():
-            break
+            (F.col("more") > 0).alias("open"))
+        jumps = materialize(jumps.where("not open").select("id", "top", "depth", "open").union(further))
+    jumps = jumps.drop("open")
     return (levels.select("id", "text").join(jumps, "id", "left").join(parents, "id", "left")
             .select(F.col("id").alias(key), F.col("parent").alias("parent_id"),
                     F.coalesce("top", "id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
