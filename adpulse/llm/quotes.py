@@ -16,18 +16,17 @@ from pyspark.sql.window import Window
 from adpulse.session import materialize
 
 _MARKS = r"^\s*((?:>\s?)*)"
-_STRETCH = 1000
+_STRETCH = 1_000_000
 
 
 def _passage(level: int) -> Column:
-    """The lines of one quote level, joined; null if there are none."""
-    lines = F.filter("lines", lambda x: x["level"] == level)
-    return F.when(F.size(lines) > 0, F.array_join(F.transform(lines, lambda x: x["words"]), "\n"))
+    """The lines of one quote level, joined; empty if there are none."""
+    return F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: x["words"]), "\n")
 
 
 def _key(passage: Column) -> Column:
     """Hash of a passage without case, punctuation and white space; zero if nothing is left."""
-    letters = F.regexp_replace(F.lower(F.coalesce(passage, F.lit(""))), r"[^\p{L}\p{N}]+", "")
+    letters = F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", "")
     return F.when(letters == "", F.lit(0).cast("long")).otherwise(F.xxhash64(letters))
 
 
@@ -68,7 +67,7 @@ def link_quotes(messages: DataFrame, key: str, text: str) -> DataFrame:
         F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"[^>]", "")).alias("level"),
         F.regexp_replace(line, _MARKS, "").alias("words")))
     parsed = messages.select(F.col(f"`{key}`").cast("long").alias("id"), lines.alias("lines"))
-    levels = materialize(parsed.select("id", F.coalesce(_passage(0), F.lit("")).alias("text"),
+    levels = materialize(parsed.select("id", _passage(0).alias("text"),
                                        *(_key(_passage(n)).alias(c) for n, c in enumerate(("own", "quoted", "inner")))))
     distinct = levels.where("id is not null").select("id", "own", "quoted", "inner").distinct()
     parents = materialize(_parents(distinct).groupBy("id").agg(F.max("parent").alias("parent")))
