@@ -47,7 +47,8 @@ def order_minhash(df: DataFrame, keys: list[str], text: str, name: str = "finger
              .select(*columns, "_row", "_at", F.xxhash64(*(f"_kmer.w{i}" for i in range(KMER_WORDS))).alias("_hash")))
 
     row = [*columns, "_row"]
-    nth = F.row_number().over(Window.partitionBy(*row, "_hash").orderBy("_at"))
+    # The hash comes first: rows are then sorted by it without comparing the other columns.
+    nth = F.row_number().over(Window.partitionBy("_hash", *row).orderBy("_at"))
     numbered = kmers.withColumn("_hash", F.xxhash64("_hash", nth))
     place = F.col("_hash").bitwiseAND(F.lit(2 * COMPONENTS - 1))
     packed = F.shiftleft(_hash_part(F.col("_hash")), _POSITION_BITS).bitwiseOR(F.col("_at").cast("long"))
