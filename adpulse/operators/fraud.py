@@ -90,9 +90,12 @@ def overlap_pairs(edges: DataFrame, cover: float = 0.5) -> DataFrame:
 
     probes = (graph.join(cut, "site")
               .where((F.col("degree") <= F.col("cut_degree")) & (F.col("degree") > 1))
-              .select("site", "device"))
-    shared = graph.where(F.col("degree") > 1).select(F.col("site").alias("other"), "device")
-    candidates = (probes.join(shared, "device").where(F.col("site") != F.col("other"))
+              .select("site", "device", "need"))
+    shared = graph.where(F.col("degree") > 1).select(
+        F.col("site").alias("other"), "device", F.col("audience").alias("other_audience"))
+    # A site with fewer devices than needed can't cover another one.
+    candidates = (probes.join(shared, "device")
+                  .where((F.col("site") != F.col("other")) & (F.col("other_audience") >= F.col("need")))
                   .select("site", "other").distinct())
 
     own = graph.where(F.col("degree") > 1).select("site", "device")

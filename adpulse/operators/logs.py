@@ -79,10 +79,11 @@ def _request_fields(lines: DataFrame, line_col: str) -> DataFrame:
     result_text = F.regexp_extract(head, r"result:(.*)$", 1)
     req_id = F.when(head.contains("reqid:"), F.trim(
         F.regexp_extract(head, r"reqid:(.*?)(?:Instance|ServeInterface|$)", 1)))
-    return (lines.where(line.contains("params:"))
-            .select("*", req_id.alias("req_id"),
-                    F.from_json(result_text, REQUEST_RESULT, _JSON_OPTIONS).alias("_result"),
-                    F.from_json(params_text, REQUEST_PARAMS, _JSON_OPTIONS).alias("_params")))
+    fields = F.struct(req_id.alias("req_id"),
+                      F.from_json(result_text, REQUEST_RESULT, _JSON_OPTIONS).alias("_result"),
+                      F.from_json(params_text, REQUEST_PARAMS, _JSON_OPTIONS).alias("_params"))
+    # Later filters can't be moved below inline(), which would copy the parsing into each of them.
+    return lines.where(line.contains("params:")).select("*", F.inline(F.array(fields)))
 
 
 def _parsed_ok():

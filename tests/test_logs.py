@@ -83,3 +83,10 @@ def test_long_keyword_lists_compile(spark):
     assert [r[0] for r in df.select(contains_any([df.t], [f"word{i}" for i in range(1000, 3000)])).collect()] == [
         True, False, False]
 
+
+
+def test_request_lines_are_parsed_once(spark, sf0001):
+    def parses(words):
+        plan = requests.keyword_impression_count(spark, sf0001, words)._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("from_json")
+    assert parses(["a"]) == parses([f"w{i}" for i in range(40)]) <= 4
