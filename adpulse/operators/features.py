@@ -12,14 +12,21 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.devices import md5_upper
 from adpulse.operators.ordering import global_row_number
+from adpulse.session import scratch_path
 
 TIME_FORMAT = "yyyy-MM-dd H:mm:ss"
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """A small, reused index table written once, so joins against it do not recompute it."""
-    from adpulse.session import materialize
-    return materialize(df)
+    """An index table written once and read back.
+
+    Spark then plans joins by the table's own size. It takes the size of a
+    checkpoint from the rows that the table was made of, and would shuffle
+    them all on a column with few values.
+    """
+    path = scratch_path(df.sparkSession, "indices")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def frequency_indices(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -45,7 +45,7 @@ def fitted_one_hot(spark: SparkSession, root: str) -> DataFrame:
 def expanded_one_hot_text(spark: SparkSession, root: str) -> DataFrame:
     """Device-type one-hot vector of every bid written as comma-separated 0/1 text."""
     bids = read_table(spark, root, "bids")
-    out = attach_index(bids.select("req", "dt"), frequency_indices(bids, ["dt"]), "dt")
+    out = attach_index(bids.select("req", "dt"), materialized(frequency_indices(bids, ["dt"])), "dt")
     digits = one_hot(F.col("dt_index"), F.col("dt_size"), F.lit("1"), F.lit("0"))
     return out.select("req", "dt", F.array_join(digits, ",").alias("dt_text"))
 

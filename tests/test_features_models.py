@@ -29,6 +29,19 @@ def test_matches_sql(spark, request, name, tables):
     assert_same(SQL_QUERIES[name](spark, root), duck_connection(root), sql_statement(name))
 
 
+def test_index_joins_do_not_move_the_bids(spark, sf001):
+    """Index tables are planned by their own size, also where a broadcast may hold only 100 kB."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "100k")
+    try:
+        for query in (features.fitted_one_hot, features.expanded_one_hot_text):
+            plan = query(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_chi_merge_hand_case():
     hist = [(1.0, 5, 10), (2.0, 6, 10), (3.0, 9, 10), (4.0, 1, 10)]
     assert chi_merge(hist, 3, 0.5) == [2.0, 3.0, 4.0]
