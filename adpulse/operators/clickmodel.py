@@ -1,15 +1,17 @@
 """A click model over labelled samples, fitted, saved and scored with Spark ML.
 
-The saved artefact is the whole pipeline (category indexers, one-hot
-encoders, assembler and logistic regression), so scoring with the loaded
-model applies exactly the feature encoding it was trained with.
+The saved artefact is the whole pipeline (feature hashing and logistic
+regression), so scoring with the loaded model applies exactly the feature
+encoding it was trained with. Categories are hashed to a fixed number of
+places: the model's size doesn't grow with the number of apps, and no
+vocabulary passes through the Spark driver.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +19,19 @@ from pyspark.sql import functions as F
 # Categorical sample columns used as model inputs.
 MODEL_FEATURES = ["site", "categoryid", "position", "dt", "nt", "channel", "hour", "dtbrand",
                   "stype", "pf", "kernel", "browser"]
+HASHED_PLACES = 1 << 16
 
 
 def click_model_pipeline(features: list[str] = MODEL_FEATURES, label: str = "clicked",
                          reg: float = 0.01, iterations: int = 20) -> Pipeline:
-    idx = [f"{c}_idx" for c in features]
-    vec = [f"{c}_vec" for c in features]
     return Pipeline(stages=[
-        StringIndexer(inputCols=features, outputCols=idx, handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
-        VectorAssembler(inputCols=vec, outputCol="features"),
+        FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_PLACES),
         LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, maxIter=iterations),
     ])
 
 
 def _category(col: str):
-    """Category text for the indexers: 'v=<value>', or 'missing' for NULL (no empty names)."""
+    """Category text for the hasher, which skips NULL: 'v=<value>', or 'missing'."""
     return F.coalesce(F.concat(F.lit("v="), F.col(col).cast("string")), F.lit("missing")).alias(col)
 
 
@@ -41,7 +40,7 @@ def fit_and_save(train: DataFrame, path: str, features: list[str] = MODEL_FEATUR
     """Fit the pipeline on ``train`` and save it (encoding included) under ``path``.
 
     The prepared training rows are cached for the duration of the fit (the
-    indexers and the solver each pass over them) and released afterwards.
+    solver passes over them repeatedly) and released afterwards.
     """
     prepared = train.select(*[_category(c) for c in features],
                             F.col("clicked").cast("double")).persist()
