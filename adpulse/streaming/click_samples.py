@@ -5,8 +5,8 @@ closed once every stream has delivered a later day (files arrive in day
 order); a closed day's samples are computed with the batch operators from
 that day's staged rows only and written once as the day's output folder.
 :func:`close_remaining_days` closes the last days when the input has ended.
-Because clicks only label impressions of the same day, a closed day's rows
-never change afterwards.
+Clicks only label impressions of the same day, so rows that arrive for a
+closed day change that day alone: its folder is then computed again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators.samples import bid_day, click_samples
-from adpulse.streaming.batches import write_batch
+from adpulse.streaming.batches import batch_folder, write_batch
 
 KINDS = ("impressions", "ad_clicks", "bids")
 
@@ -43,7 +43,15 @@ def staged_days(spark: SparkSession, work: str, kind: str) -> set[str]:
 
 
 def closed_days(spark: SparkSession, work: str) -> set[str]:
-    return _list_days(spark, f"{work}/samples/day=*")
+    return _list_days(spark, f"{work}/closed/day=*")
+
+
+def _mark_closed(spark: SparkSession, work: str, days: list[str]) -> None:
+    """An empty folder per closed day, also for days without samples."""
+    jvm = spark.sparkContext._jvm
+    for day in days:
+        path = jvm.org.apache.hadoop.fs.Path(f"{work}/closed/day={day}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
 
 
 def _emit_days(spark: SparkSession, work: str, days: list[str]) -> None:
@@ -66,13 +74,17 @@ def _emit_days(spark: SparkSession, work: str, days: list[str]) -> None:
      .partitionBy("day").parquet(f"{work}/samples"))
 
 
-def close_ready_days(spark: SparkSession, work: str, final: bool = False) -> list[str]:
-    """Emit every day that all streams have moved past (or every staged day when ``final``)."""
+def close_ready_days(spark: SparkSession, work: str, final: bool = False,
+                     arrived: frozenset[str] | set[str] = frozenset()) -> list[str]:
+    """Emit every day that all streams have moved past (or every staged day when ``final``).
+
+    Closed days among those that just ``arrived`` are emitted again.
+    """
     with _CLOSING:
-        return _close(spark, work, final)
+        return _close(spark, work, final, arrived)
 
 
-def _close(spark: SparkSession, work: str, final: bool) -> list[str]:
+def _close(spark: SparkSession, work: str, final: bool, arrived: frozenset[str] | set[str]) -> list[str]:
     seen = {k: staged_days(spark, work, k) for k in KINDS}
     every = set().union(*seen.values())
     if final:
@@ -82,9 +94,11 @@ def _close(spark: SparkSession, work: str, final: bool) -> list[str]:
         ready = {d for d in every if d < frontier}
     else:
         ready = set()
-    ready = sorted(ready - closed_days(spark, work))
+    closed = closed_days(spark, work)
+    ready = sorted((ready - closed) | (arrived & closed))
     if ready:
         _emit_days(spark, work, ready)
+        _mark_closed(spark, work, ready)
     return ready
 
 
@@ -95,11 +109,11 @@ def close_remaining_days(spark: SparkSession, work: str) -> list[str]:
 def start_staging_stream(spark: SparkSession, kind: str, rows: DataFrame, work: str,
                          checkpoint: str, available_now: bool = True):
     """Stage one input stream by day and close the days that became complete."""
-    staged = rows.withColumn("day", _day_of(kind))
+    staged, folder = rows.withColumn("day", _day_of(kind)), f"{work}/staging/{kind}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{work}/staging/{kind}", batch_id, partition_by=["day"])
-        close_ready_days(spark, work)
+        write_batch(batch, folder, batch_id, partition_by=["day"])
+        close_ready_days(spark, work, arrived=_list_days(spark, f"{batch_folder(folder, batch_id)}/day=*"))
 
     writer = staged.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

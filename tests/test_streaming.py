@@ -78,6 +78,18 @@ def test_restart_between_waves(spark, sf0001, workdir, query, names, static):
     assert_same(result, duck_connection(sf0001), sql_statement(query))
 
 
+def test_rows_of_closed_days_are_added(spark, sf0001, workdir):
+    """Each wave holds half the rows of every day, so the second one reaches days that the first run closed."""
+    for wave in (0, 1):
+        for n in ("impressions", "ad_clicks", "bids"):
+            df = spark.read.parquet(f"{sf0001}/{n}.parquet")
+            half = f"{workdir}/halves/{n}{wave}"
+            df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == wave).coalesce(1).write.parquet(half)
+            _deliver(sorted(Path(half).glob("*.parquet")), f"{workdir}/input", n)
+        result = streams.streaming_click_samples(spark, f"{workdir}/input", work=f"{workdir}/work")
+    assert_same(result, duck_connection(sf0001), sql_statement("streaming_click_samples"))
+
+
 def test_profile_stream_join_path(spark, sf0001, workdir):
     from adpulse.operators.topics import parse_topic_dictionary
     from adpulse.sources.streams import stream_table
