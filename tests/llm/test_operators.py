@@ -115,6 +115,30 @@ def test_reworded_benchmark_item(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {(1, 9, False), (2, 9, True)}
 
 
+def _leaks(spark, docs, items):
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                         spark.createDataFrame(items, "item_id long, text string"))
+    return {(r.doc_id, r.item_id, r.changed) for r in found.collect()}
+
+
+def test_benchmark_item_with_a_word_more_or_less(spark):
+    """Invented item; the middle word is doubled, removed or, for the name, replaced by two."""
+    words = _draw(8, 1, 38, 10_000)[0].replace("w", "v").translate(str.maketrans("0123456789", "abcdefghij")).split()
+    item, named = " ".join(words), " ".join([*words[:19], "Mary", *words[20:]])
+    docs = [(1, " ".join([*words[:19], "more", *words[19:]])), (2, " ".join(words[:19] + words[20:])),
+            (3, "so " + named.replace("Mary", "Mary Ann")), (4, " ".join(words[:19]))]
+    assert _leaks(spark, docs, [(7, item), (8, named)]) >= {(1, 7, False), (2, 7, False), (3, 8, False)}
+    assert not {d for d, *_ in _leaks(spark, docs, [(7, item), (8, named)])} & {4}
+
+
+def test_benchmark_items_without_a_usable_window(spark):
+    """Invented items: a short one, one mostly of numbers, and one of numbers only."""
+    items = [(1, "Who wrote the book Emma?"), (2, "Add 1 2 3 4 5 6 7 8 9 now"), (3, "17 18"), (4, ""), (5, "?")]
+    docs = [(1, "Tell me: who wrote the book Anna? Bye"), (2, "add 1 2 3 4 5 6 7 8 9 now"), (3, "add 1 2 3 4 5 6 7 8 9 then"),
+            (4, "is 17 18"), (5, "is 18 19"), (6, "who wrote the book")]
+    assert _leaks(spark, docs, items) == {(1, 1, True), (2, 2, False), (4, 3, False)}
+
+
 def test_languages_of_mixed_text(spark):
     texts = [(" ".join(w + end for w in t.split()), name) for end, name in (("ing", "aa"), ("ção", "bb")) for t in _draw(5, 30, 40, 99)]
     model = language_crf.fit(texts)
