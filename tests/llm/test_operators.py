@@ -139,6 +139,13 @@ def test_benchmark_items_without_a_usable_window(spark):
     assert _leaks(spark, docs, items) == {(1, 1, True), (2, 2, False), (4, 3, False)}
 
 
+def test_verbatim_item_beside_an_inconsistent_copy(spark):
+    item = "Tom has 12 apples and gives 5 kg of apples to his friend Mary, so Tom keeps 12 minus the rest today."
+    wrong, between = item.replace("12", "31", 1), " ".join(_draw(9, 1, 60, 100))
+    docs = [(1, f"{item} {between} {wrong}"), (2, f"{wrong} {between} {item}"), (3, f"{item} {wrong}"), (4, f"{wrong} {between} {wrong}")]
+    assert _leaks(spark, docs, [(9, item)]) == {(1, 9, False), (2, 9, False), (3, 9, False)}
+
+
 def test_languages_of_mixed_text(spark):
     texts = [(" ".join(w + end for w in t.split()), name) for end, name in (("ing", "aa"), ("ção", "bb")) for t in _draw(5, 30, 40, 99)]
     model = language_crf.fit(texts)
