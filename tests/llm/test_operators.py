@@ -183,3 +183,11 @@ def test_quoted_replies_form_conversations(spark):
            for r in quotes.link_quotes(spark.createDataFrame(rows, "id long, body string"), "id", "body").collect()}
     assert got == {1: (None, 1, 0, "Hi all"), 2: (None, 2, 0, "Hi all"), 3: (2, 2, 1, "Yes?"), 4: (3, 2, 2, "Fine."),
                    5: (None, 5, 0, "Lost"), 6: (None, 6, 0, ""), None: (None, None, 0, "x")}
+
+
+def test_partly_quoted_replies_find_their_message(spark):
+    """Invented messages: one paragraph quoted, the nested quote left out, and a nested quote that decides."""
+    rows = [(1, "Hi all"), (2, "First part.\n\nSecond part.\n> Hi all"), (3, "Agreed\n> second part"), (4, "Yes?\n> Hi all"),
+            (5, "Fine.\n> Yes?"), (6, "Other"), (7, "Yes?\n> Other"), (8, "Well\n> Yes?\n> > Hi all"), (9, "So\n> Yes?\n> > lost")]
+    got = {r.id: r.parent_id for r in quotes.link_quotes(spark.createDataFrame(rows, "id long, body string"), "id", "body").collect()}
+    assert got == {1: None, 2: 1, 3: 2, 4: 1, 5: 4, 6: None, 7: 6, 8: 4, 9: 7}
