@@ -19,17 +19,14 @@ from adpulse.llm.simhash import near_duplicates
 from adpulse.session import scratch_path
 from adpulse.sources.tables import read_table
 
-MIN_LANGUAGE_SCORE = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters, and those in which no language prevails."""
+    """Drop documents without letters; short and mixed ones stay, however small their main language's share."""
     model = language_crf.train(docs, "text", "lang", "doc_id")
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_language", language_crf.language_of(spark, F.col("text"), model))
-    return found.where((F.col("_language.lang_pred") != language_crf.UNDETERMINED)
-                       & (F.col("_language.score") >= MIN_LANGUAGE_SCORE)).drop("_language")
+    return found.where(F.col("_language.lang_pred") != language_crf.UNDETERMINED).drop("_language")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

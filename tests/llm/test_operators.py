@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adpulse.llm import (byte_bpe, decontamination, kneser_ney, language_crf, order_minhash, quotes, repeated_passages,
                          simhash, token_counts, warc)
 
@@ -153,6 +154,17 @@ def test_languages_of_mixed_text(spark):
     assert [f[0] for f in found] == ["aa", "bb", "und", "und", "und"] and all(0 <= f[1] <= 1 for f in found)
 
 
+def test_text_in_three_languages_is_kept(spark):
+    """Invented languages, told apart by the endings of their words."""
+    endings = {"aa": "ing", "bb": "ção", "cc": "ött"}
+    rows = [(100 * k + i, " ".join(w + end for w in t.split()), name)
+            for k, (name, end) in enumerate(endings.items()) for i, t in enumerate(_draw(6, 30, 40, 99))]
+    mixed = " ".join(f"w{n}{end}" for end in endings.values() for n in range(20))
+    docs = spark.createDataFrame([*rows, (900, mixed, None), (901, "12 !!", None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").select("doc_id").collect()}
+    assert kept == {r[0] for r in rows} | {900}
+
+
 def test_bigram_model_is_a_distribution(spark):
     texts = spark.createDataFrame([("a b a c",), ("b a",), (None,), ("a b",)], "text string")
     model = kneser_ney.train(texts)
