@@ -54,9 +54,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_scratch: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint root for one run's output."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    _scratch.add(path)
+    return path
+
+
+def discard_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process got from ``scratch_path``; any other path is an error."""
+    if path not in _scratch:
+        raise ValueError(f"not a scratch folder of this run: {path}")
+    _scratch.remove(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def materialize(df):
