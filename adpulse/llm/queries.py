@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import byte_bpe, kneser_ney, language_crf
+from adpulse.llm.ball_codes import compress
 from adpulse.llm.decontamination import contaminated
+from adpulse.llm.importance import resample
+from adpulse.llm.polytope_search import nearest_vectors
 from adpulse.llm.repeated_passages import repeated_passages
 from adpulse.llm.simhash import near_duplicates
 from adpulse.llm.token_counts import count_tokens
+from adpulse.session import materialize
 from adpulse.sources.tables import read_table
 
 TOKEN_LIMIT = 2048
@@ -73,3 +77,22 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint, and the first document of its group of near copies."""
     return near_duplicates(read_table(spark, root, "documents"), "doc_id", "text", shingle_words=4, max_bits=4)
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much each document's wording resembles the benchmark's, and which twentieth is drawn by it."""
+    return resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), "doc_id", "text", "text")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, "vec_id", "embedding")
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """An eight-part code for each embedding, with its error and that of all embeddings with the same label."""
+    coded, books = compress(read_table(spark, root, "embeddings"), "vec_id", "embedding", "label")
+    coded = materialize(coded)
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "same_label")
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("same_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")))
