@@ -18,6 +18,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -29,11 +30,11 @@ from adpulse.operators.ordering import global_row_number
 from adpulse.session import materialize
 
 LONGEST_RUN = 3
-HEAD_WORDS = 50_000
+HEAD_WORDS = 100_000
 PAIR_WORDS = 1_024
 _LONGEST_WORD = 32  # bytes of a head word
 _COUNTED_AT_ONCE = 500_000
-_WORDS_AT_ONCE = 500_000
+_WORDS_AT_ONCE = 200_000
 _CLEAN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -73,8 +74,8 @@ class Head:
 
     def run_hashes(self, texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each run length, where in the row of all words its runs start, and their CRCs."""
-        flat = [w for words in texts for w in words]
-        slots = np.fromiter((self.index.get(w, -1) for w in flat), np.int64, len(flat))
+        flat = list(chain.from_iterable(texts))
+        slots = np.fromiter(map(self.index.get, flat, repeat(-1)), np.int64, len(flat))
         owner = np.repeat(np.arange(len(texts)), [len(words) for words in texts])
         joined = b" ".join(flat)
         ends = np.cumsum(np.fromiter(map(len, flat), np.int64, len(flat)) + 1) - 1
@@ -92,8 +93,8 @@ class Head:
             inside = owner[:len(crcs)] == owner[size - 1:]
             direct = np.flatnonzero(inside & ~known)
             starts = np.concatenate([[0], ends + 1])[direct]
-            crcs[direct] = np.fromiter((zlib.crc32(joined[s:e]) for s, e in zip(starts.tolist(), ends[direct + size - 1].tolist())),
-                                       np.uint32, len(direct))
+            runs = map(joined.__getitem__, map(slice, starts.tolist(), ends[direct + size - 1].tolist()))
+            crcs[direct] = np.fromiter(map(zlib.crc32, runs), np.uint32, len(direct))
             at = np.flatnonzero(inside)
             yield at, crcs[at]
 
@@ -108,12 +109,12 @@ def frequent_words(texts: DataFrame, size: int = HEAD_WORDS) -> list[bytes]:
                                               ["word", "n"])
         for batch in batches:
             for text in batch.column(0):
-                counts.update(w for w in _words(text.as_py()) if len(w) <= _LONGEST_WORD)
+                counts.update(_words(text.as_py()))
                 if len(counts) > _COUNTED_AT_ONCE:
                     yield rows()
                     counts.clear()
         yield rows()
-    counted = texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "word binary, n long").where(F.octet_length("word") <= _LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n"))
     return [bytes(r.word) for r in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
 
 
