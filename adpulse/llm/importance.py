@@ -30,7 +30,7 @@ from adpulse.operators.ordering import global_row_number
 from adpulse.session import materialize
 
 LONGEST_RUN = 3
-HEAD_WORDS = 100_000
+HEAD_SHARE = 1_000_000  # a head word is at least one in so many words, so there can't be more of them
 PAIR_WORDS = 1_024
 _LONGEST_WORD = 32  # bytes of a head word
 _COUNTED_AT_ONCE = 500_000
@@ -99,8 +99,8 @@ class Head:
             yield at, crcs[at]
 
 
-def frequent_words(texts: DataFrame, size: int = HEAD_WORDS) -> list[bytes]:
-    """The ``size`` most frequent words of the single binary column, without very long ones."""
+def frequent_words(texts: DataFrame) -> list[bytes]:
+    """Words of the single binary column that make up a ``HEAD_SHARE``th of all, the commonest first; no very long ones."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
 
@@ -114,8 +114,10 @@ def frequent_words(texts: DataFrame, size: int = HEAD_WORDS) -> list[bytes]:
                     yield rows()
                     counts.clear()
         yield rows()
-    counted = texts.mapInArrow(count, "word binary, n long").where(F.octet_length("word") <= _LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r.word) for r in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
+    counted = materialize(texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    frequent = counted.where((F.col("n") * HEAD_SHARE >= total) & (F.octet_length("word") <= _LONGEST_WORD)).collect()
+    return [bytes(r.word) for r in sorted(frequent, key=lambda r: (-r.n, r.word))]
 
 
 def _in_groups(texts: Iterator[bytes | None]) -> Iterator[list[list[bytes]]]:
@@ -186,9 +188,9 @@ def resample(documents: DataFrame, target: DataFrame, key: str, text: str, targe
     gains = bucket_gains(*(bucket_totals(b, head, buckets) for b in bodies))
     draw = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("key").cast("string")), 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(-1000 * F.log(-F.log((draw + 0.5) / 2.0 ** 32)))
-    weighed = (documents.select(F.col(f"`{key}`").alias("key"), _weigh(F.col(f"`{text}`").cast("binary"), head, gains).alias("w"))
-               .select("key", "w.*", (F.col("w.weight") + noise).alias("score"))
-               .withColumn("eligible", (F.col("n_words") >= min_words) & F.col("key").isNotNull()))
+    weighed = materialize(documents.select(F.col(f"`{key}`").alias("key"), _weigh(F.col(f"`{text}`").cast("binary"), head, gains).alias("w"))
+                          .select("key", "w.*", (F.col("w.weight") + noise).alias("score"))
+                          .withColumn("eligible", (F.col("n_words") >= min_words) & F.col("key").isNotNull()))
     order = [F.desc("eligible"), F.desc("score"), F.asc("key"), F.asc("weight")]
     ranked = materialize(global_row_number(weighed, order, "place"))
     drawn = ranked.where("eligible").count() * percent // 100

@@ -18,7 +18,7 @@ def _buckets(text):
 
 def test_draw_equals_the_plain_version(spark, monkeypatch):
     """Invented texts; a small head leaves many runs with rare words."""
-    monkeypatch.setattr(importance, "HEAD_WORDS", 40)
+    monkeypatch.setattr(importance, "HEAD_SHARE", 200)
     monkeypatch.setattr(importance, "PAIR_WORDS", 10)
     rng = np.random.default_rng(5)
     texts = [" ".join(f"w{min(n, 300)}" for n in rng.zipf(1.3, rng.integers(0, 90))) for _ in range(300)]
