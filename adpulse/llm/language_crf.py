@@ -11,7 +11,6 @@ documents (``SAMPLE_PER_LANGUAGE``); every document is labelled in full.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -21,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 SAMPLE_PER_LANGUAGE = 100
 MAX_SAMPLE = 5_000
@@ -30,7 +30,7 @@ _LONGEST = 4
 _SEGMENT, _CHAIN = 15, 4
 _STEPS, _RATE, _DECAY = 25, 0.1, 1e-6
 _WORDS_AT_ONCE = 400_000
-_LETTER = re.compile(r"[^\W\d_]")
+_SCORED_AT_ONCE = 20_000
 
 
 @dataclass
@@ -40,13 +40,17 @@ class Model:
     transitions: np.ndarray  # language before, language
 
 
+def _has_letter(word: str) -> bool:
+    return word.isalpha() or any(map(str.isalpha, word))
+
+
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Feature buckets of all words in a row, and how many each word has; words without letters have none.
 
     Letter n-grams run over ``<word>`` in UTF-8, so those at an end are
     prefixes and suffixes. One more feature stands for the whole word.
     """
-    marked = [b"<" + w.strip(".,;:!?\"'()").lower().encode() + b">" if _LETTER.search(w) else b"" for w in words]
+    marked = [b"<" + w.strip(".,;:!?\"'()").lower().encode() + b">" if _has_letter(w) else b"" for w in words]
     sizes = np.fromiter(map(len, marked), np.int64, len(marked))
     codes = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint32)
     owner = np.repeat(np.arange(len(marked)), sizes)
@@ -150,16 +154,21 @@ def fit(texts: list[tuple[str, str]]) -> Model:
 
 
 def train(labelled: DataFrame, text: str, language: str, key: str) -> Model:
-    """Fit a model on a sample of about ``SAMPLE_PER_LANGUAGE`` rows of each language.
+    """Fit a model on a sample of up to ``SAMPLE_PER_LANGUAGE`` rows of each language.
 
-    ``key`` decides by its hash which rows are taken, so the same rows give the
-    same model. Rows with a null text or language are left out.
+    With many languages each has an equal share of ``MAX_SAMPLE`` rows, and one
+    row at least. ``key`` decides by its hash which rows are taken, so the same
+    rows give the same model. Rows with a null text or language are left out.
     """
     rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("language"),
                            F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(1_000_000)).alias("draw")).dropna()
     totals = rows.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
-    sample = (rows.join(totals, "language").where(F.col("draw") * F.col("n") < SAMPLE_PER_LANGUAGE * 1_000_000)
-              .select("text", "language").limit(MAX_SAMPLE).collect())
+    languages = totals.count()
+    size = max(1, min(SAMPLE_PER_LANGUAGE, MAX_SAMPLE // max(languages, 1)))
+    # Few rows pass the first, rough cut, so that the exact one is cheap.
+    rough = rows.join(F.broadcast(totals) if languages <= MAX_SAMPLE else totals, "language").where(F.col("draw") * F.col("n") < (3 * size + 30) * 1_000_000)
+    place = F.row_number().over(Window.partitionBy("language").orderBy("draw", "text"))
+    sample = rough.withColumn("place", place).where(F.col("place") <= size).select("text", "language").collect()
     return fit(sorted((r.text, r.language) for r in sample))
 
 
@@ -169,8 +178,12 @@ def _label(model: Model, texts: list[str | None]) -> list[tuple[str, float]]:
     index.default_factory = index.__len__
     slots = [np.fromiter(map(index.__getitem__, words), np.int64, len(words))
              for words in ((t or "").split() for t in texts)]
-    buckets, counts = _features(list(index))
-    scores = _word_scores(model.weights, buckets, counts)
+    words = list(index)
+    scores, lettered = np.zeros((len(words), len(model.languages)), np.float32), np.zeros(len(words), np.float32)
+    for i in range(0, len(words), _SCORED_AT_ONCE):
+        buckets, counts = _features(words[i:i + _SCORED_AT_ONCE])
+        scores[i:i + _SCORED_AT_ONCE] = _word_scores(model.weights, buckets, counts)
+        lettered[i:i + _SCORED_AT_ONCE] = counts > 0
     order = sorted((i for i in range(len(texts)) if len(slots[i])), key=lambda i: -len(slots[i]))
     while order:
         taken = max(1, int(np.searchsorted(np.cumsum([len(slots[i]) for i in order]), _WORDS_AT_ONCE)))
@@ -178,13 +191,12 @@ def _label(model: Model, texts: list[str | None]) -> list[tuple[str, float]]:
         lengths = np.array([len(slots[i]) for i in some])
         starts, flat = np.cumsum(lengths) - lengths, np.concatenate([slots[i] for i in some])
         posterior = _posteriors(*_forward_backward(scores[flat], starts, lengths, model.transitions)[:2])
-        lettered = (counts[flat] > 0).astype(np.float32)
-        totals = np.add.reduceat(posterior * lettered[:, None], starts, axis=0, dtype=np.float64)
-        weight = np.add.reduceat(lettered, starts, dtype=np.float64)
-        for i, total, words in zip(some, totals, weight):
-            if words:
+        totals = np.add.reduceat(posterior * lettered[flat][:, None], starts, axis=0, dtype=np.float64)
+        weight = np.add.reduceat(lettered[flat], starts, dtype=np.float64)
+        for i, total, counted in zip(some, totals, weight):
+            if counted:
                 best = int(total.argmax())
-                out[i] = model.languages[best], min(1.0, float(total[best] / words))
+                out[i] = model.languages[best], min(1.0, float(total[best] / counted))
     return out
 
 

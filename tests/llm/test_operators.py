@@ -150,8 +150,19 @@ def test_verbatim_item_beside_an_inconsistent_copy(spark):
 def test_languages_of_mixed_text(spark):
     texts = [(" ".join(w + end for w in t.split()), name) for end, name in (("ing", "aa"), ("ção", "bb")) for t in _draw(5, 30, 40, 99)]
     model = language_crf.fit(texts)
-    found = language_crf._label(model, ["w5ing w7ing w8ção w9ing", "x1ção", None, "", "12 !!"])
-    assert [f[0] for f in found] == ["aa", "bb", "und", "und", "und"] and all(0 <= f[1] <= 1 for f in found)
+    found = language_crf._label(model, ["w5ing w7ing w8ção w9ing", "x1ção", None, "", "12 !!", "½ ① Ⅷ"])
+    assert [f[0] for f in found] == ["aa", "bb", "und", "und", "und", "und"] and all(0 <= f[1] <= 1 for f in found)
+
+
+def test_many_languages_share_the_sample(spark, monkeypatch):
+    """Invented labels; each language keeps an equal number of rows."""
+    monkeypatch.setattr(language_crf, "MAX_SAMPLE", 60)
+    taken = []
+    monkeypatch.setattr(language_crf, "fit", taken.extend)
+    rows = [(i, f"text {i}", f"l{i % 30}") for i in range(600)] + [(999, "one", "rare"), (None, None, "l1"), (1000, "x", None)]
+    language_crf.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "text", "lang", "doc_id")
+    counts = [sum(label == name for _, label in taken) for name in {label for _, label in taken}]
+    assert len(counts) == 31 and set(counts) == {1}
 
 
 def test_text_in_three_languages_is_kept(spark):
