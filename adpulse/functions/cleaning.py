@@ -45,6 +45,16 @@ def fill_text_missing(col: Column, token: str = "-1") -> Column:
     return F.when(col.isNull() | (col == ""), F.lit(token)).otherwise(col)
 
 
+def label_from_text(col: Column) -> Column:
+    """Click tag of a text label: exactly '1' is 1; anything else, NULL included, is 0."""
+    return F.when(col == "1", F.lit(1)).otherwise(F.lit(0))
+
+
+def whole_number(text: Column) -> Column:
+    """The 32-bit number that a text of an optional sign and digits stands for, else NULL."""
+    return F.when(text.rlike(r"\A[-+]?[0-9]+\z"), text.try_cast("int"))
+
+
 # Separators of user-agent tokens, and of the parenthesised system parts.
 _UA_TOKEN_SPLIT = r"[ /\-;_()\[\]%+]"
 _UA_PART_SPLIT = r"; U;|;|\)|%3B"

@@ -55,3 +55,9 @@ def count_words_hit(cols: list[Column], words: list[str]) -> Column:
     for h in hits[1:]:
         out = out + h
     return out.cast("bigint")
+
+
+def approx_distinct_texts(name: str) -> Column:
+    """Aggregate: estimated number of distinct non-null texts. Sketches skip empty texts, so '' is counted apart."""
+    seen = F.hll_sketch_estimate(F.hll_sketch_agg(name, F.lit(14)))
+    return (seen + F.coalesce(F.max(F.when(F.col(name) == "", 1)), F.lit(0))).cast("double")

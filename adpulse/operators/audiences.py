@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.text import contains_any, count_words_hit
+from adpulse.functions.text import approx_distinct_texts, contains_any, count_words_hit
 from adpulse.operators.logs import device_key
 from adpulse.operators.ordering import global_row_number
 
@@ -32,8 +32,7 @@ def slot_audience(feed: DataFrame, keywords: list[str]) -> DataFrame:
 
 def approx_slot_audience(feed: DataFrame, keywords: list[str]) -> DataFrame:
     """Estimated distinct clicking devices per slot, by sketches that are exact for small audiences."""
-    return (keyword_clicks(feed, keywords).groupBy("code_id")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("imei", F.lit(14))).cast("double").alias("devices")))
+    return keyword_clicks(feed, keywords).groupBy("code_id").agg(approx_distinct_texts("imei").alias("devices"))
 
 
 def rank_slots(slots: DataFrame) -> DataFrame:

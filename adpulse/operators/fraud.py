@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from adpulse.session import materialize
 
 TIME_FORMAT = "yyyy-MM-dd H:mm:ss"
+SHARED_BY = 200  # a device of more apps isn't searched app by app
 BUCKET_SECONDS = 3600  # a (device, app, hour) window holds at most 3,600 distinct seconds
 
 
@@ -54,9 +55,88 @@ def site_audience(edges: DataFrame) -> DataFrame:
     return edges.groupBy("site").agg(F.count(F.lit(1)).alias("audience"))
 
 
-def overlap_blocklist(edges: DataFrame, cover: float = 0.5) -> DataFrame:
-    """Sites covered by another site; see :func:`overlap_pairs`."""
-    return overlap_pairs(edges, cover).select("site").distinct()
+def _need(cover: float):
+    return F.ceil(F.col("audience") * F.lit(cover)).cast("bigint")
+
+
+def _prefix_cuts(graph: DataFrame) -> DataFrame:
+    """(site, need, cut_degree): the rarest devices of a site, of which every covering site has one.
+
+    ``graph`` has columns site, device, audience, degree and need. The cut lies
+    at a degree boundary, which may only enlarge the set.
+    """
+    running = Window.partitionBy("site").orderBy("degree").rowsBetween(Window.unboundedPreceding, 0)
+    return (graph.groupBy("site", "audience", "need", "degree").agg(F.count(F.lit(1)).alias("k"))
+            .withColumn("reached", F.sum("k").over(running))
+            .where(F.col("reached") > F.col("audience") - F.col("need"))
+            .groupBy("site", "need").agg(F.min("degree").alias("cut_degree")))
+
+
+def _covered(probes: DataFrame, others: DataFrame, own: DataFrame) -> DataFrame:
+    """(site, need) of sites of which another site has at least ``need`` devices.
+
+    Candidates share a device between ``probes`` (site, device, need) and
+    ``others`` (other, device, size); they are verified by counting their
+    common devices among ``own`` (site, device).
+    """
+    candidates = (probes.join(others, "device").where((F.col("site") != F.col("other")) & (F.col("size") >= F.col("need")))
+                  .select("site", "need", "other").distinct())
+    return (candidates.join(own, "site").join(own.withColumnRenamed("site", "other"), ["other", "device"], "left_semi")
+            .groupBy("site", "need", "other").agg(F.count(F.lit(1)).alias("shared"))
+            .where(F.col("shared") >= F.col("need")).select("site", "need").distinct())
+
+
+def overlap_blocklist(edges: DataFrame, cover: float = 0.5, shared_by: int = SHARED_BY) -> DataFrame:
+    """Sites covered by another site, as :func:`overlap_pairs` defines it.
+
+    Only one covering site has to exist, so devices that many sites share are
+    settled without pairing those sites:
+
+    * Where one common device is enough, the device's degree decides.
+    * Devices of more than ``shared_by`` sites are *heavy*. A covering site
+      shares either one of the rare (light) devices, which are searched site by
+      site, or nothing but heavy ones. For the latter only the set of a site's
+      heavy devices matters: sites with equal sets cover each other, and
+      different sets are compared once, whatever the number of their sites.
+    """
+    audience = site_audience(edges).where(F.col("audience") > 1)
+    graph = edges.join(audience, "site")
+    degree = graph.groupBy("device").agg(F.count(F.lit(1)).alias("degree"))
+    graph = materialize(graph.join(degree, "device").withColumn("need", _need(cover)))
+    by_one = graph.where((F.col("need") <= 1) & (F.col("degree") > 1)).select("site").distinct()
+
+    cuts = materialize(_prefix_cuts(graph.where(F.col("need") > 1)))
+    common = graph.where(F.col("degree") > 1)
+    light = common.where(F.col("degree") <= shared_by)
+    probes = light.join(cuts.drop("need"), "site").where(F.col("degree") <= F.col("cut_degree")).select("site", "device", "need")
+    by_light = _covered(probes, light.select(F.col("site").alias("other"), "device", F.col("audience").alias("size")),
+                        common.select("site", "device")).select("site")
+    found = by_one.union(by_light)
+    heavy = common.where(F.col("degree") > shared_by).select("site", "device", "need")
+    if not heavy.isEmpty():
+        found = found.union(_covered_by_heavy(heavy, cuts.where(F.col("cut_degree") > shared_by).select("site")))
+    return found.distinct()
+
+
+def _covered_by_heavy(heavy: DataFrame, asking: DataFrame) -> DataFrame:
+    """Sites among ``asking`` of which another site has ``need`` or more of the heavy devices."""
+    same = ["size", "h1", "h2"]  # two hashes and the size stand for a set
+    sets = heavy.groupBy("site", "need").agg(
+        F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("device").cast("decimal(38,0)")).alias("h1"),
+        F.bit_xor(F.xxhash64(F.lit(1), "device")).alias("h2"))
+    sets = materialize(sets)
+    kinds = sets.groupBy(*same).agg(F.min("site").alias("kind"), F.count(F.lit(1)).alias("sites"))
+    able = materialize(sets.join(asking, "site", "left_semi").where((F.col("need") > 1) & (F.col("size") >= F.col("need")))
+                       .join(kinds, same))
+    edges = heavy.join(kinds.select(F.col("kind").alias("site"), F.col("size").alias("audience")), "site").drop("need")
+    edges = materialize(edges.join(edges.groupBy("device").agg(F.count(F.lit(1)).alias("degree")), "device"))
+    asked = able.where("sites = 1").select(F.col("kind").alias("site"), "need").distinct()
+    graph = edges.join(asked, "site")
+    probes = graph.join(_prefix_cuts(graph), ["site", "need"]).where(F.col("degree") <= F.col("cut_degree"))
+    covered = _covered(probes.select("site", "device", "need"),
+                       edges.select(F.col("site").alias("other"), "device", F.col("audience").alias("size")),
+                       edges.select("site", "device")).withColumnRenamed("site", "kind")
+    return able.where("sites > 1").select("site").union(able.join(covered, ["kind", "need"]).select("site"))
 
 
 def overlap_pairs(edges: DataFrame, cover: float = 0.5) -> DataFrame:
@@ -79,14 +159,7 @@ def overlap_pairs(edges: DataFrame, cover: float = 0.5) -> DataFrame:
     # The graph is read by five branches below; it is written once.
     graph = materialize(graph.join(degree, "device"))
 
-    need = F.ceil(F.col("audience") * F.lit(cover)).cast("bigint")
-    per_degree = (graph.groupBy("site", "audience", "degree").agg(F.count(F.lit(1)).alias("k"))
-                  .withColumn("need", need)
-                  .withColumn("prefix", F.col("audience") - F.col("need") + 1))
-    running = Window.partitionBy("site").orderBy("degree").rowsBetween(Window.unboundedPreceding, 0)
-    cut = (per_degree.withColumn("covered", F.sum("k").over(running))
-           .where(F.col("covered") >= F.col("prefix"))
-           .groupBy("site").agg(F.min("degree").alias("cut_degree"), F.max("need").alias("need")))
+    cut = _prefix_cuts(graph.withColumn("need", _need(cover)))
 
     probes = (graph.join(cut, "site")
               .where((F.col("degree") <= F.col("cut_degree")) & (F.col("degree") > 1))

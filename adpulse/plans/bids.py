@@ -9,7 +9,7 @@ from adpulse.functions.cleaning import (fill_from_user_agent, hour_number, hour_
                                         scale_micro_price)
 from adpulse.functions.devices import md5_upper, normalize_device_id
 from adpulse.functions.hashing import hash_bucket
-from adpulse.functions.text import prefix2, strip_brackets
+from adpulse.functions.text import approx_distinct_texts, prefix2, strip_brackets
 from adpulse.operators.cleaning import (distinct_values, drop_placeholder_devices,
                                         fill_missing, unambiguous_lookup)
 from adpulse.sources.tables import read_table
@@ -97,5 +97,4 @@ def hashed_features(spark: SparkSession, root: str, columns: list[str] | None =
 def approx_site_audience(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct devices per app (NULL devices not counted), exact for small audiences."""
     bids = read_table(spark, root, "bids")
-    return (bids.groupBy("site")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("deviceid", F.lit(14))).cast("double").alias("devices")))
+    return bids.groupBy("site").agg(approx_distinct_texts("deviceid").alias("devices"))

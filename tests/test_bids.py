@@ -115,3 +115,10 @@ def test_ua_fill_matches_plain_rules(spark, sf001, odd):
         want = sorted(((r.req, _ua_fill(r.dtmodel, r.ua, 3), _ua_fill(r.browser, r.ua, 1)) for r in rows),
                       key=str)
         assert sorted((tuple(r) for r in got.collect()), key=str) == want
+
+
+def test_approximate_counts_include_the_empty_id(spark, workdir):
+    """Invented ids; '' is one of them, NULL isn't."""
+    rows = [("a", d) for d in ("", "", "1", "2", "3", "4", None)] + [("b", None), ("c", "")]
+    spark.createDataFrame(rows, "site string, deviceid string").write.parquet(f"{workdir}/bids.parquet")
+    assert {r.site: r.devices for r in bids.approx_site_audience(spark, workdir).collect()} == {"a": 5.0, "b": 0.0, "c": 1.0}

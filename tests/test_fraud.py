@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from adpulse.operators.fraud import gap_regularity, overlap_blocklist, regular_site_vote
 from adpulse.plans import fraud, sql_statement
@@ -49,6 +50,26 @@ def test_overlap_matches_all_pairs_on_random_graphs(spark):
         assert got == _naive_overlap(sets)
 
 
+def test_overlap_with_shared_devices_matches_all_pairs(spark):
+    """Devices of more than three apps count as widely shared here."""
+    rng = random.Random(8)
+    for _ in range(4):
+        sets = {f"s{s}": {100 * s + n for n in range(rng.randrange(4))} | set(rng.sample(range(6), rng.randrange(6)))
+                | {rng.randrange(1000, 1030)} for s in range(40)}
+        got = {r.site for r in overlap_blocklist(_edges(spark, sets), shared_by=3).collect()}
+        assert got == _naive_overlap(sets)
+
+
+def test_many_apps_on_one_device_are_settled_without_pairs(spark):
+    """20,000 apps of two devices and as many of four share one or two devices; pairing them would take 400 million rows."""
+    n = 20_000
+    apps = spark.range(n).selectExpr("concat('two', id) site", "explode(array('hot', concat('own', id))) device").union(
+        spark.range(n).selectExpr("concat('four', id) site", "explode(array('h1', 'h2', concat('x', id), concat('y', id))) device")).union(
+        spark.range(n).selectExpr("concat('five', id) site", "explode(array('h3', 'h4', concat('v', id), concat('w', id), concat('z', id))) device"))
+    kinds = overlap_blocklist(apps).groupBy(F.regexp_extract("site", "[a-z]+", 0).alias("kind")).count().collect()
+    assert {r["kind"]: r["count"] for r in kinds} == {"two": n, "four": n}
+
+
 def _bids(spark, seconds_by_pair):
     rows = []
     for (dev, site), secs in seconds_by_pair.items():
