@@ -61,3 +61,25 @@ def approx_distinct_texts(name: str) -> Column:
     """Aggregate: estimated number of distinct non-null texts. Sketches skip empty texts, so '' is counted apart."""
     seen = F.hll_sketch_estimate(F.hll_sketch_agg(name, F.lit(14)))
     return (seen + F.coalesce(F.max(F.when(F.col(name) == "", 1)), F.lit(0))).cast("double")
+
+
+# What stands for characters that would end a value or a line. The backslash comes first when
+# writing and last when reading, so that every backslash of a written value starts a code.
+_ESCAPES = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"), ("|", "\\p"))
+_NULL = "\\0"
+
+
+def escape_text(value: Column) -> Column:
+    """The value without line breaks and ``|``; NULL becomes a code of its own."""
+    text = value.cast("string")
+    for raw, code in _ESCAPES:
+        text = F.replace(text, F.lit(raw), F.lit(code))
+    return F.coalesce(text, F.lit(_NULL))
+
+
+def unescape_text(text: Column) -> Column:
+    """What :func:`escape_text` was given, as text."""
+    value = text
+    for raw, code in reversed(_ESCAPES):
+        value = F.replace(value, F.lit(code), F.lit(raw))
+    return F.when(text != _NULL, value)

@@ -177,8 +177,9 @@ def resolve_user_labels(views: DataFrame) -> DataFrame:
 
 
 def parse_positional_log(lines: DataFrame, fields: list[str], line_col: str = "line",
-                         separator: str = AD_LOG_SEPARATOR, null_token: str | None = None) -> DataFrame:
-    """Lines of exactly ``len(fields)`` separated values to one column per field.
+                         separator: str = AD_LOG_SEPARATOR, null_token: str | None = None,
+                         keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Lines of exactly ``len(fields)`` separated values to one column per field, after the columns to ``keep``.
 
     ``null_token`` (for example 'null' in exports that wrote NULL as text) is read as NULL.
     """
@@ -188,4 +189,4 @@ def parse_positional_log(lines: DataFrame, fields: list[str], line_col: str = "l
     def value(i: int):
         v = F.get(tokens, i)
         return F.when(v == null_token, F.lit(None)).otherwise(v) if null_token is not None else v
-    return kept.select(*[value(i).alias(name) for i, name in enumerate(fields)])
+    return kept.select(*keep, *[value(i).alias(name) for i, name in enumerate(fields)])

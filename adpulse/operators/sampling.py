@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.operators.ordering import global_row_number
+from adpulse.session import materialize
 
 _UNIT = float(2 ** 53)
 
@@ -49,50 +50,43 @@ def seeded_uniform(df: DataFrame, seed: int, cols: list[str]) -> Column:
     return F.pmod(h, F.lit(2 ** 53)).cast("double") / F.lit(_UNIT)
 
 
-def cap_rows_per_group(df: DataFrame, group: str, cap: int, seed: int,
-                       sigmas: float = 8.0, copies: str | None = None) -> DataFrame:
-    """At most ``cap`` rows per group: all rows of small groups, a uniform subset of large ones.
+def cap_rows_per_group(df: DataFrame, group: str, cap: int, seed: int, sigmas: float = 8.0) -> DataFrame:
+    """At most ``cap`` rows per group, with copy numbers in ``_copy``: all rows of small groups, a uniform subset of large ones.
 
-    Rows of a group over the cap are pre-filtered on a seeded uniform draw
-    with a threshold a few standard deviations above cap / n, then ranked by
-    the draw with a distributed numbering and cut at ``cap``; a group that
-    falls short after pre-filtering is ranked in full. Only one count per
-    group reaches the Spark driver. ``copies`` names a copy-number column
-    the input already has (it is kept); otherwise copies are numbered here.
+    Groups are counted first (one count per group reaches the Spark driver).
+    The seeded uniform draw of a row then has to lie under a cut-off a few
+    standard deviations above cap / n, so that of a large group only slightly
+    more than ``cap`` rows are ever written and ranked. Should a group fall
+    short, which happens about once in 10^15 times, all its rows are ranked.
     """
-    if copies is None:
-        cols = df.columns
-        numbered, copy_col = number_copies(df), "_copy"
-    else:
-        cols = [c for c in df.columns if c != copies]
-        numbered, copy_col = df, copies
-    keyed = numbered.withColumn("_u", seeded_uniform(numbered, seed, [*cols, copy_col]))
-    drop = ["_u"] if copies else ["_u", "_copy"]
+    cols = df.columns
     sizes = {r[group]: r["n"] for r in df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
-    big = {g: n for g, n in sizes.items() if n > cap}
-    if not big:
-        return keyed.drop(*drop)
+    large = {g: n for g, n in sizes.items() if n > cap}
+    numbered = number_copies(df)
+    keyed = numbered.withColumn("_u", seeded_uniform(numbered, seed, [*cols, "_copy"]))
 
-    def threshold(n: int) -> float:
+    def cut_off(n: int) -> float:
         p = cap / n
         return min(1.0, p + sigmas * math.sqrt(p * (1 - p) / n) + 10.0 / n)
 
-    limits = F.create_map(*[x for g, n in big.items() for x in (F.lit(g), F.lit(threshold(n)))])
-    limit = F.coalesce(limits[F.col(group)], F.lit(1.0))
-    candidates = keyed.where(F.col("_u") < limit)
-    got = {r[group]: r["n"] for r in candidates.where(F.col(group).isin(list(big)))
-           .groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
-    short = [g for g in big if got.get(g, 0) < cap]
-    if short:
-        candidates = keyed.where((F.col("_u") < limit) | F.col(group).isin(short))
-    small = candidates.where(~F.col(group).isin(list(big)))
-    large = candidates.where(F.col(group).isin(list(big)))
-    order = [F.col(group).asc(), F.col("_u").asc(), *[F.col(c).asc() for c in cols], F.col(copy_col).asc()]
-    ranked = global_row_number(large, order, "_g")
+    def under(cuts: dict) -> DataFrame:
+        if not cuts:
+            return materialize(keyed)
+        by_group = F.create_map(*(F.lit(x) for pair in cuts.items() for x in pair))
+        return materialize(keyed.where(F.col("_u") < F.coalesce(by_group[F.col(group)], F.lit(1.0))))
+
+    near = under({g: cut_off(n) for g, n in large.items()})
+    if not large:
+        return near.drop("_u")
+    is_large = F.coalesce(F.col(group).isin(list(large)), F.lit(False))
+    left = {r[group]: r["n"] for r in near.where(is_large).groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if any(left.get(g, 0) < cap for g in large):
+        near = under({g: cut_off(n) for g, n in large.items() if left.get(g, 0) >= cap})
+    order = [F.asc(group), F.asc("_u"), *(F.asc(c) for c in cols), F.asc("_copy")]
+    ranked = materialize(global_row_number(near.where(is_large), order, "_g"))
     starts = ranked.groupBy(group).agg(F.min("_g").alias("_start"))
-    kept = (ranked.join(starts, group).where(F.col("_g") - F.col("_start") < cap)
-            .drop("_g", "_start"))
-    return small.unionByName(kept).drop(*drop)
+    kept = ranked.join(starts, group).where(F.col("_g") - F.col("_start") < cap).drop("_g", "_start")
+    return near.where(~is_large).unionByName(kept).drop("_u")
 
 
 def shuffle_order(df: DataFrame, seed: int, name: str = "row_order",
@@ -111,8 +105,3 @@ def shuffle_order(df: DataFrame, seed: int, name: str = "row_order",
     order = [F.col("_h").asc(), *[F.col(c).asc() for c in cols], F.col(copy_col).asc()]
     out = global_row_number(keyed, order, name).drop("_h")
     return out if copies else out.drop("_copy")
-
-
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``."""
-    return df.sample(False, fraction, seed)

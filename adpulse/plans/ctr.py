@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.clickmodel import fit_and_save, score_saved
 from adpulse.operators.samples import click_samples as build_click_samples
-from adpulse.operators.sampling import cap_rows_per_group, number_copies, shuffle_order
+from adpulse.operators.sampling import cap_rows_per_group, shuffle_order
 from adpulse.schemas import TRAINING_COLUMNS
-from adpulse.session import materialize, scratch_path
+from adpulse.session import scratch_path
 from adpulse.sources.files import days_before
 from adpulse.sources.tables import read_table
 
@@ -39,12 +39,10 @@ def training_rows(samples: DataFrame, as_of: str, days: int = TRAINING_DAYS,
                   cap: int = DAILY_CAP, seed: int = DEFAULT_SEED) -> DataFrame:
     """Capped, shuffled training rows of the ``days`` before ``as_of`` (yyyy-MM-dd).
 
-    Identical sample rows are numbered once and the numbered window is
-    checkpointed: the per-day counts, the cap and the ordering all read it.
+    Days are counted first, and only rows that the daily cap can keep are written.
     """
     window = samples.where(F.col("dateline").isin(days_before(as_of, days, "%Y%m%d")))
-    numbered = materialize(number_copies(window, "_copy"))
-    capped = cap_rows_per_group(numbered, "dateline", cap, seed, copies="_copy")
+    capped = cap_rows_per_group(window, "dateline", cap, seed)
     ordered = shuffle_order(capped, seed + 1, copies="_copy")
     return ordered.select(*TRAINING_COLUMNS, F.col("row_order").cast("bigint"))
 

@@ -26,9 +26,10 @@ from adpulse.plans.ctr import DEFAULT_SEED, training_rows
 from adpulse.plans.fraud import app_blocklist_from
 from adpulse.plans.requests import GAME_KEYWORDS
 from adpulse.schemas import LABELLED_LOG_COLUMNS, SAMPLE_COLUMNS, TRAINING_COLUMNS
-from adpulse.sources.files import (days_before, scan_channel_hours, scan_csv, scan_day_partitions,
+from adpulse.sources.files import (days_before, scan_channel_hours, scan_csv, scan_day_partitions, scan_escaped,
                                    scan_text_logs, scan_topic_dictionary)
-from adpulse.sources.sinks import compact_partitions, sink_delimited, sink_parquet, sink_text_lines
+from adpulse.sources.sinks import (compact_partitions, escaped_lines, sink_delimited, sink_parquet,
+                                   sink_text_lines)
 
 DAILY_FILES = 10
 
@@ -56,10 +57,8 @@ def click_samples_day(spark: SparkSession, impressions_root: str, clicks_root: s
     bids = scan_channel_hours(spark, bids_root, f"{d}-00", f"{d}-23", channels)
     samples = click_samples(shows, clicks, bids, keep=("bid_hour",))
     hours = f"{hourly_root}/day={day}"
-    samples.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bid_hour").parquet(hours)
-    written = spark.read.schema(samples.schema).parquet(hours)
-    (written.drop("bid_hour", "dateline").repartition(DAILY_FILES).write.mode("overwrite")
-     .parquet(f"{daily_root}/dateline={day}"))
+    sink_parquet(samples, hours, ["bid_hour"])
+    compact_partitions(spark, hours, f"{daily_root}/dateline={day}", samples.schema, ["bid_hour", "dateline"], DAILY_FILES)
 
 
 def training_export(spark: SparkSession, daily_root: str, out_path: str, as_of: str,
@@ -74,6 +73,9 @@ def read_training_export(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv(spark, path, TRAINING_SCHEMA)
 
 
+EXPORTED_COLUMNS = [c for c in LABELLED_LOG_COLUMNS if c != "log_day"]
+
+
 def labelled_log_export(spark: SparkSession, log_paths: str | list[str], creatives: DataFrame,
                         out_root: str, rejects_path: str, seed: int = DEFAULT_SEED) -> None:
     """Each day's labelled log as double-pipe text (``log_day=<day>`` folders) in random order.
@@ -81,35 +83,50 @@ def labelled_log_export(spark: SparkSession, log_paths: str | list[str], creativ
     Lines of the wrong width are written to ``rejects_path``. Rows are range
     partitioned on (day, seeded hash) and sorted within partitions, so every
     day's files are written in parallel and read back in a random order. Only
-    the folders of days in the input are replaced.
+    the folders of days in the input are replaced. Separators, line breaks and
+    NULLs in values are escaped, so that reading gives back the same rows.
     """
     lines = scan_text_logs(spark, log_paths)
     kv_log_rejects(lines).write.mode("overwrite").parquet(rejects_path)
     log = number_copies(label_ad_log(lines, creatives))
     keyed = log.withColumn("_h", seeded_hash(log, seed, [*LABELLED_LOG_COLUMNS, "_copy"]))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (keyed.repartitionByRange(parts, "log_day", "_h")
-               .sortWithinPartitions("log_day", "_h").drop("_h", "_copy"))
-    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("sep", "||").option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false").partitionBy("log_day").csv(out_root))
+    ordered = keyed.repartitionByRange(parts, "log_day", "_h").sortWithinPartitions("log_day", "_h")
+    (ordered.select("log_day", escaped_lines(EXPORTED_COLUMNS)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("log_day").text(out_root))
 
 
 def read_labelled_log_export(spark: SparkSession, out_root: str, days: list[str]) -> DataFrame:
-    """Exported labelled-log rows of the given days (yyyy-MM-dd), NULLs read back as NULL."""
+    """Exported labelled-log rows of the given days (yyyy-MM-dd); days without an export are empty."""
     schema = LABELLED_LOG_SCHEMA.replace("`log_day` string, ", "")
-    paths = [f"{out_root}/log_day={d}" for d in days]
-    rows = scan_csv(spark, paths, schema, sep="||")
-    return rows.withColumn("log_day", F.regexp_extract(F.col("_metadata.file_path"),
-                                                       r"log_day=([^/]+)", 1))
+    rows = scan_escaped(spark, [f"{out_root}/log_day={d}" for d in days], schema)
+    if "file_path" not in rows.columns:
+        return rows.withColumn("log_day", F.lit(None).cast("string"))
+    return rows.withColumn("log_day", F.regexp_extract("file_path", r"log_day=([^/]+)", 1)).drop("file_path")
 
 
-def interest_profile_export(spark: SparkSession, export_root: str, dictionary_path: str,
+def interest_profile_export(spark: SparkSession, export_root: str, dictionary: DataFrame,
                             out_path: str, as_of: str, days: int = 3) -> None:
     """One ``imei:code,code`` line per device from three days of exported labelled logs."""
     window = days_before(as_of, days, "%Y-%m-%d")
     log = read_labelled_log_export(spark, export_root, window)
-    profiles = profiles_from_dictionary(profile_rows(log), scan_topic_dictionary(spark, dictionary_path))
-    sink_text_lines(profiles, "line", out_path)
+    sink_text_lines(profiles_from_dictionary(profile_rows(log), dictionary), "line", out_path)
+
+
+def daily_profiles(spark: SparkSession, log: DataFrame, dictionary: DataFrame, export_root: str,
+                   profile_root: str, day: str) -> str:
+    """Export one day's labelled log, then write the profiles of the three days up to it; returns their folder.
+
+    ``log`` holds labelled-log rows (:func:`adpulse.operators.adlog.label_ad_log`),
+    of which those of ``day`` (yyyy-MM-dd) are exported. A rerun replaces that
+    day's export and profiles and nothing else, also if the day now has no rows.
+    """
+    (log.where(F.col("log_day") == day).select(escaped_lines(EXPORTED_COLUMNS))
+     .write.mode("overwrite").text(f"{export_root}/log_day={day}"))
+    as_of = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
+    out = f"{profile_root}/as_of={as_of}"
+    interest_profile_export(spark, export_root, dictionary, out, as_of)
+    return out
 
 
 def run_stamp(moment: dt.datetime) -> str:
@@ -176,10 +193,10 @@ def main(argv: list[str] | None = None) -> None:
     tr.add_argument("--daily", required=True)
     tr.add_argument("--out", required=True)
     tr.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    ip = sub.add_parser("interest_profiles", help="export labelled logs, then write three-day device profiles")
-    ip.add_argument("--as-of", required=True, help="yyyy-MM-dd; profiles cover the three days before it")
-    ip.add_argument("--logs", required=True, nargs="+", help="ad-log text files to export first")
-    for name in ("creatives", "exports", "rejects", "dictionary", "out"):
+    ip = sub.add_parser("interest_profiles", help="export one day's labelled log, then write three-day device profiles")
+    ip.add_argument("--day", required=True, help="yyyy-MM-dd; profiles cover it and the two days before")
+    ip.add_argument("--logs", required=True, nargs="+", help="the day's ad-log text files")
+    for name in ("creatives", "exports", "dictionary", "out"):
         ip.add_argument(f"--{name}", required=True)
     args = parser.parse_args(argv)
 
@@ -191,8 +208,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "training_set":
         training_export(spark, args.daily, args.out, args.as_of, args.seed)
     elif args.job == "interest_profiles":
-        labelled_log_export(spark, args.logs, spark.read.parquet(args.creatives), args.exports, args.rejects)
-        interest_profile_export(spark, args.exports, args.dictionary, args.out, args.as_of)
+        log = label_ad_log(scan_text_logs(spark, args.logs), spark.read.parquet(args.creatives))
+        daily_profiles(spark, log, scan_topic_dictionary(spark, args.dictionary), args.exports, args.out, args.day)
 
 
 if __name__ == "__main__":

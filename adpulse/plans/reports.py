@@ -11,10 +11,13 @@ from adpulse.operators.attribution import attribute_clicks, exposure_click_rates
 from adpulse.operators.drift import value_drift
 from adpulse.operators.identities import MIN_ID_LENGTH, link_identifiers, real_identifiers
 from adpulse.operators.logs import parse_kv_log, parse_request_log
+from adpulse.operators.topics import parse_topic_dictionary
 from adpulse.plans.adlog import labelled_ad_log
 from adpulse.plans.ctr import SCORE_DAYS, TRAIN_DAYS, click_samples
 from adpulse.plans.fraud import app_blocklist, timing_rate_blocklist
+from adpulse.plans.jobs import daily_profiles
 from adpulse.schemas import TRAINING_COLUMNS
+from adpulse.session import materialize, scratch_path
 from adpulse.sources.tables import read_table
 
 
@@ -48,6 +51,23 @@ def device_identities(spark: SparkSession, root: str) -> DataFrame:
                             .union(asked.select(real_identifiers(F.col("imei"), F.col("android_id"), F.col("idfa")))))
 
 
+def daily_profile_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Profile lines of every run of the daily job, one run per log day in ascending order.
+
+    Exports and profiles go to ``work``, or to a new scratch folder.
+    """
+    work = work or scratch_path(spark, "daily-profiles")
+    log = materialize(labelled_ad_log(spark, root))
+    dictionary = materialize(parse_topic_dictionary(read_table(spark, root, "topic_lines")))
+    days = sorted(r.log_day for r in log.select("log_day").distinct().collect())
+    written = [daily_profiles(spark, log, dictionary, f"{work}/exports", f"{work}/profiles", day) for day in days]
+    if not written:
+        return spark.createDataFrame([], "as_of string, imei string, line string")
+    lines = spark.read.text(written).select("value", F.col("_metadata.file_path").alias("path"))
+    return lines.select(F.regexp_extract("path", r"as_of=([^/]+)", 1).alias("as_of"),
+                        F.regexp_extract("value", r"^(.*):[^:]*$", 1).alias("imei"), F.col("value").alias("line"))
+
+
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """Which inputs of the click model have changed between its training days and each day it scores."""
     features = [c for c in TRAINING_COLUMNS if c != "clicked"]

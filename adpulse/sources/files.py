@@ -10,7 +10,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from adpulse.functions.text import unescape_text
+from adpulse.operators.logs import parse_positional_log
 from adpulse.operators.topics import parse_topic_dictionary
 
 LZO_CODECS = "io.airlift.compress.lzo.LzopCodec"
@@ -49,12 +52,6 @@ def scan_day_partitions(spark: SparkSession, root: str, days: list[str],
     return read_partitioned(spark, root).where(F.col(column).isin(days))
 
 
-def scan_recent_days(spark: SparkSession, root: str, as_of: str, days: int,
-                     column: str = "dateline") -> DataFrame:
-    """Rows of the ``days`` days before ``as_of`` (that day excluded)."""
-    return scan_day_partitions(spark, root, days_before(as_of, days), column)
-
-
 def scan_channel_hours(spark: SparkSession, root: str, start: str, end: str,
                        channels: list[str] | None = None) -> DataFrame:
     """Bids of ``channel=<c>/bid_hour=<yyyy-MM-dd-HH>`` folders in an inclusive hour range."""
@@ -71,15 +68,37 @@ def scan_text_logs(spark: SparkSession, paths: str | list[str], lzo: bool = Fals
     return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
+def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of ``paths`` that exist."""
+    conf, hadoop_path = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop.fs.Path
+    return [p for p in paths if (at := hadoop_path(p)).getFileSystem(conf).exists(at)]
+
+
+def scan_escaped(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """Rows of escaped double-pipe text (:func:`adpulse.sources.sinks.escaped_lines`); missing folders are empty.
+
+    Every value comes back unchanged, whatever characters it holds.
+    """
+    fields = StructType.fromDDL(schema).fields
+    found = existing_paths(spark, paths)
+    if not found:
+        return spark.createDataFrame([], schema)
+    lines = spark.read.text(found).select("value", F.col("_metadata.file_path").alias("file_path"))
+    rows = parse_positional_log(lines, [f.name for f in fields], "value", keep=["file_path"])
+    return rows.select(*(unescape_text(F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name) for f in fields), "file_path")
+
+
 def scan_csv(spark: SparkSession, path: str, schema: str, sep: str = ",",
-             header: bool = False) -> DataFrame:
+             header: bool = False, multi_line: bool = False) -> DataFrame:
     """Delimited text with a declared schema (no inference).
 
+    ``multi_line`` reads quoted values with line breaks; each file is then read by one task.
+    A quote inside a quoted value is doubled.
     Unquoted empty fields are NULL and quoted empty fields are '', matching
     what :func:`adpulse.sources.sinks.sink_delimited` writes.
     """
     return spark.read.csv(path, schema=schema, sep=sep, header=header,
-                          nullValue=_CSV_NULL_MARKER, emptyValue="", mode="PERMISSIVE")
+                          nullValue=_CSV_NULL_MARKER, emptyValue="", mode="PERMISSIVE", escape='"', multiLine=multi_line)
 
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,

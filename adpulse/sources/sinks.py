@@ -4,26 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from adpulse.functions.text import escape_text
 
-def sink_parquet(df: DataFrame, root: str, partition_by: list[str] | None = None,
-                 files: int | None = None) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
+ESCAPED_SEPARATOR = "||"
+
+
+def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, files: int | None = None) -> None:
+    """Replace the Parquet folder ``path``, also its partitions that ``df`` no longer has."""
     out = df.repartition(files) if files else df
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(root)
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
 
 
-def compact_partitions(spark: SparkSession, src: str, dst: str, where: Column,
-                       partition_by: list[str], files: int = 10, drop: list[str] | None = None) -> None:
-    """Rewrite the matching rows of ``src`` as ``files`` files per ``partition_by`` value of ``dst``."""
-    from adpulse.sources.files import read_partitioned
-    rows = read_partitioned(spark, src).where(where)
-    if drop:
-        rows = rows.drop(*drop)
-    sink_parquet(rows, dst, partition_by, files)
+def compact_partitions(spark: SparkSession, src: str, dst: str, schema: StructType, drop: list[str],
+                       files: int = 10) -> None:
+    """Rewrite a partitioned folder as ``files`` files in the folder ``dst``, without the columns to ``drop``."""
+    sink_parquet(spark.read.schema(schema).parquet(src).drop(*drop), dst, files=files)
 
 
 def _laid_out(df: DataFrame, single_file: bool, order_by: list[str] | None) -> DataFrame:
@@ -38,12 +36,23 @@ def sink_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool =
                    order_by: list[str] | None = None, header: bool = False) -> None:
     """Headerless (by default) delimited text; NULL is written as an unquoted empty field.
 
-    Values keep their surrounding spaces. Empty strings are written quoted (``""``), so NULL, '' and the text 'null'
-    stay distinct when read back with :func:`adpulse.sources.files.scan_csv`.
+    ``sep`` is one character; longer ones would merge with values that end in
+    them (:func:`escaped_lines` has no such limit). Values keep their
+    surrounding spaces. Empty strings are written quoted (``""``), so NULL, ''
+    and the text 'null' stay distinct when read back with
+    :func:`adpulse.sources.files.scan_csv`. Line feeds need its ``multi_line``;
+    carriage returns are kept by :func:`escaped_lines` only.
     """
+    if len(sep) != 1:
+        raise ValueError("the separator must be one character")
     (_laid_out(df, single_file, order_by).write.mode("overwrite").option("sep", sep).option("header", str(header).lower())
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
+     .option("escape", '"').csv(path))
+
+
+def escaped_lines(columns: list[str], name: str = "value") -> Column:
+    """The values of ``columns`` as one double-pipe line that :func:`adpulse.sources.files.scan_escaped` reads back."""
+    return F.concat_ws(ESCAPED_SEPARATOR, *(escape_text(F.col(f"`{c}`")) for c in columns)).alias(name)
 
 
 def sink_text_lines(df: DataFrame, line: Column | str, path: str, single_file: bool = False,

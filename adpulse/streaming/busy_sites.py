@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.streaming.batches import latest_per_key, read_batches, write_batch
+from adpulse.streaming.batches import current_state, latest_per_key, write_batch
+
+_LATEST = latest_per_key(["bid_hour", "site"])
 
 
 def start_busy_site_counts(bids: DataFrame, table: str, checkpoint: str, available_now: bool = True):
@@ -19,7 +21,7 @@ def start_busy_site_counts(bids: DataFrame, table: str, checkpoint: str, availab
     counts = bids.groupBy("bid_hour", "site").agg(F.count(F.lit(1)).alias("rows"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        write_batch(batch, table, batch_id, _LATEST)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(process)
               .option("checkpointLocation", checkpoint))
@@ -29,8 +31,7 @@ def start_busy_site_counts(bids: DataFrame, table: str, checkpoint: str, availab
 
 def busy_site_table(spark: SparkSession, table: str, min_rows: int) -> DataFrame:
     """(bid_hour, site, rows) with more than ``min_rows`` rows, from the current counts."""
-    counts = read_batches(spark, table)
+    counts = current_state(spark, table)
     if counts is None:
         return spark.createDataFrame([], "bid_hour string, site string, rows bigint")
-    current = latest_per_key(counts, ["bid_hour", "site"])
-    return current.where(F.col("rows") > min_rows).select("bid_hour", "site", F.col("rows").cast("bigint"))
+    return _LATEST(counts).where(F.col("rows") > min_rows).select("bid_hour", "site", F.col("rows").cast("bigint"))

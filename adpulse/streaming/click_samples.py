@@ -1,6 +1,6 @@
 """Click-through samples built incrementally from impression, click and bid streams.
 
-Each stream stages its rows by day under its own batch-id folders. A day is
+Each stream stages its rows under folders of days and, inside them, batch ids. A day is
 closed once every stream has delivered a later day (files arrive in day
 order); a closed day's samples are computed with the batch operators from
 that day's staged rows only and written once as the day's output folder.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators.samples import bid_day, click_samples
-from adpulse.streaming.batches import batch_folder, write_batch
+from adpulse.sources.files import existing_paths
 
 KINDS = ("impressions", "ad_clicks", "bids")
 
@@ -39,7 +39,7 @@ def _list_days(spark: SparkSession, pattern: str) -> set[str]:
 
 
 def staged_days(spark: SparkSession, work: str, kind: str) -> set[str]:
-    return _list_days(spark, f"{work}/staging/{kind}/batch_id=*/day=*")
+    return _list_days(spark, f"{work}/staging/{kind}/day=*")
 
 
 def closed_days(spark: SparkSession, work: str) -> set[str]:
@@ -58,10 +58,8 @@ def _emit_days(spark: SparkSession, work: str, days: list[str]) -> None:
     """Compute and write the samples of closed days in one job (one folder per day)."""
     def staged(kind: str) -> DataFrame:
         base = f"{work}/staging/{kind}"
-        if not _list_days(spark, f"{base}/batch_id=*/day=*"):
-            return None
-        rows = spark.read.option("basePath", base).parquet(f"{base}/batch_id=*/day=*")
-        return rows.where(F.col("day").cast("string").isin(days)).drop("batch_id", "day")
+        folders = existing_paths(spark, [f"{base}/day={d}" for d in days])
+        return spark.read.option("basePath", base).parquet(*folders).drop("batch_id", "day") if folders else None
 
     shows, clicks, bids = (staged(k) for k in KINDS)
     if shows is None or bids is None:
@@ -112,8 +110,11 @@ def start_staging_stream(spark: SparkSession, kind: str, rows: DataFrame, work:
     staged, folder = rows.withColumn("day", _day_of(kind)), f"{work}/staging/{kind}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, folder, batch_id, partition_by=["day"])
-        close_ready_days(spark, work, arrived=_list_days(spark, f"{batch_folder(folder, batch_id)}/day=*"))
+        # A replayed batch holds the same rows, and so replaces just what it wrote before.
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(folder))
+        arrived = {r.day for r in batch.select("day").distinct().collect()}
+        close_ready_days(spark, work, arrived=arrived)
 
     writer = staged.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

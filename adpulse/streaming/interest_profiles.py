@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.adlog import label_ad_log, profile_rows
 from adpulse.operators.topics import lowest_topic_by_join, topic_code
-from adpulse.streaming.batches import latest_per_key, read_batches, write_batch
+from adpulse.streaming.batches import current_state, latest_per_key, read_state, write_batch
 
 PROFILE_SCHEMA = "imei string, codes array<string>, line string"
+_LATEST = latest_per_key(["imei"])
 
 
 def _profiles(pairs: DataFrame) -> DataFrame:
@@ -38,18 +39,17 @@ def start_profile_stream(spark: SparkSession, lines: DataFrame, creatives: DataF
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = lowest_topic_by_join(batch, dictionary).groupBy("imei", "topic").agg(F.max("label").alias("label"))
-        stored = read_batches(spark, table, before=batch_id)
+        stored = read_state(spark, table, before=batch_id)
         pairs = fresh
         if stored is not None:
-            known = (latest_per_key(stored, ["imei"])
-                     .join(fresh.select("imei").distinct(), "imei", "left_semi")
+            known = (_LATEST(stored.join(fresh.select("imei").distinct(), "imei", "left_semi"))
                      .select("imei", F.explode("codes").alias("code")))
             old = known.select("imei",
                                F.expr("substr(code, 1, length(code) - 1)").cast("int").alias("topic"),
                                F.expr("substr(code, length(code), 1)").cast("int").alias("label"))
             pairs = (fresh.unionByName(old).groupBy("imei", "topic")
                      .agg(F.max("label").alias("label")))
-        write_batch(_profiles(pairs), table, batch_id)
+        write_batch(_profiles(pairs), table, batch_id, _LATEST)
 
     writer = tagged.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -58,7 +58,7 @@ def start_profile_stream(spark: SparkSession, lines: DataFrame, creatives: DataF
 
 def profile_table(spark: SparkSession, table: str) -> DataFrame:
     """The current profile of every device."""
-    stored = read_batches(spark, table)
+    stored = current_state(spark, table)
     if stored is None:
         return spark.createDataFrame([], PROFILE_SCHEMA)
-    return latest_per_key(stored, ["imei"]).select("imei", "codes", "line")
+    return _LATEST(stored).select("imei", "codes", "line")

@@ -2,7 +2,8 @@
 
 Request lines and feed events arrive in one unioned stream. Each micro-batch
 is reduced per request id (served-ad multiplicity on one side, click and
-impression counts on the other) and staged under its batch id. The batch's
+impression counts on the other) and staged; earlier batches are compacted to
+one row per request. The batch's
 contribution to the result is the join of its rows with everything staged
 before it plus the join of the earlier rows with its own, so every
 (request, event) pair is counted exactly once, whichever side came first.
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.audiences import CLICK_MSG, FEED_STYLE, IMPRESSION_MSG
 from adpulse.operators.logs import parse_request_log, served_ads
-from adpulse.streaming.batches import read_batches, write_batch
+from adpulse.streaming.batches import batch_folder, current_state, read_state, sum_per_key, write_batch
+
+_REQUESTS = sum_per_key(["kind", "req_id", "adc", "solt_id"])
+_TOTALS = sum_per_key(["adc", "solt_id"])
 
 
 def _served_side(request_lines: DataFrame) -> DataFrame:
@@ -50,11 +54,11 @@ def start_slot_count_stream(spark: SparkSession, request_lines: DataFrame, feed:
     def process(batch: DataFrame, batch_id: int) -> None:
         delta = (batch.groupBy("kind", "req_id", "adc", "solt_id")
                  .agg(F.sum("m").alias("m"), F.sum("c").alias("c"), F.sum("i").alias("i")))
-        write_batch(delta, staging, batch_id)
-        delta = read_batches(spark, staging).where(F.col("batch_id") == batch_id)
+        write_batch(delta, staging, batch_id, _REQUESTS)
+        delta = spark.read.parquet(batch_folder(staging, batch_id))
         new_s, new_f = delta.where(F.col("kind") == "served"), delta.where(F.col("kind") == "feed")
         parts = [_pairs(new_s, new_f)]
-        old = read_batches(spark, staging, before=batch_id)
+        old = read_state(spark, staging, before=batch_id)
         if old is not None:
             parts += [_pairs(new_s, old.where(F.col("kind") == "feed")),
                       _pairs(old.where(F.col("kind") == "served"), new_f)]
@@ -63,7 +67,7 @@ def start_slot_count_stream(spark: SparkSession, request_lines: DataFrame, feed:
             contrib = contrib.unionByName(p)
         totals = (contrib.groupBy("adc", "solt_id")
                   .agg(F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions")))
-        write_batch(totals, results, batch_id)
+        write_batch(totals, results, batch_id, _TOTALS)
 
     writer = unioned.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -72,10 +76,7 @@ def start_slot_count_stream(spark: SparkSession, request_lines: DataFrame, feed:
 
 def slot_count_table(spark: SparkSession, work: str) -> DataFrame:
     """Current (adc, solt_id, clicks, impressions), pairs with both zero left out."""
-    results = read_batches(spark, f"{work}/results")
+    results = current_state(spark, f"{work}/results")
     if results is None:
         return spark.createDataFrame([], "adc string, solt_id string, clicks bigint, impressions bigint")
-    totals = (results.groupBy("adc", "solt_id")
-              .agg(F.sum("clicks").cast("bigint").alias("clicks"),
-                   F.sum("impressions").cast("bigint").alias("impressions")))
-    return totals.where((F.col("clicks") > 0) | (F.col("impressions") > 0))
+    return _TOTALS(results).where((F.col("clicks") > 0) | (F.col("impressions") > 0))

@@ -5,11 +5,14 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
-from adpulse.plans import adlog, ctr, jobs, requests
+from adpulse.operators.topics import parse_topic_dictionary
+from adpulse.plans import adlog, ctr, jobs, reports, requests
 from adpulse.schemas import LABELLED_LOG_COLUMNS, SAMPLE_COLUMNS, TRAINING_COLUMNS
-from adpulse.sources.files import read_partitioned
+from adpulse.sources.files import read_partitioned, scan_csv, scan_escaped
+from adpulse.sources.sinks import escaped_lines, sink_delimited
 from tests.compare import spark_rows
 
 
@@ -92,12 +95,54 @@ def test_labelled_log_export_and_profiles(spark, sf0001, workdir):
     dictionary = f"{workdir}/topics.txt"
     lines = [r.line for r in spark.read.parquet(f"{sf0001}/topic_lines.parquet").collect()]
     Path(dictionary).write_text("\n".join(lines) + "\n", encoding="utf-8")
-    jobs.interest_profile_export(spark, export, dictionary, f"{workdir}/profiles", "2024-03-17")
+    jobs.interest_profile_export(spark, export, jobs.scan_topic_dictionary(spark, dictionary), f"{workdir}/profiles", "2024-03-17")
     got = Counter(r.value for r in spark.read.text(f"{workdir}/profiles").collect())
     want = Counter(r.line for r in adlog.interest_profiles(spark, sf0001).collect())
     assert got == want
 
 
+ODD_TEXTS = ["a\nb", "a|", "||", '"q"', "\\", "\\n", "\\0", "", None, " x ", "a\r\nb", "\\p|\\", "null", "，中 文"]
+
+
+def test_exported_values_come_back_unchanged(spark, workdir):
+    rows = [(a, b, n) for n, a in enumerate(ODD_TEXTS) for b in ODD_TEXTS]
+    df = spark.createDataFrame(rows, "title string, `desc` string, id bigint")
+    df.select(escaped_lines(df.columns)).write.text(f"{workdir}/lines")
+    back = scan_escaped(spark, [f"{workdir}/lines", f"{workdir}/missing"], "title string, `desc` string, id bigint").drop("file_path")
+    assert spark_rows(back) == Counter(rows)
+    plain = [r for r in rows if "a\r\nb" not in r]
+    sink_delimited(spark.createDataFrame(plain, df.schema), f"{workdir}/csv")
+    back = scan_csv(spark, f"{workdir}/csv", "title string, `desc` string, id bigint", multi_line=True)
+    assert spark_rows(back) == Counter(plain)
+    with pytest.raises(ValueError):
+        sink_delimited(df, f"{workdir}/no", "||")
+
+
+def test_daily_profile_runs_equal_the_profiles_of_each_day(spark, sf0001, workdir):
+    first = reports.daily_profile_job(spark, sf0001, workdir).collect()
+    dictionary = parse_topic_dictionary(spark.read.parquet(f"{sf0001}/topic_lines.parquet"))
+    folder = jobs.daily_profiles(spark, adlog.labelled_ad_log(spark, sf0001), dictionary, f"{workdir}/exports", f"{workdir}/profiles", "2024-03-09")
+    assert Counter(r.value for r in spark.read.text(folder).collect()) == Counter(r.line for r in first if r.as_of == "2024-03-10")
+    for as_of in ("2024-03-02", "2024-03-09", "2024-03-17"):
+        want = Counter((r.imei, r.line) for r in adlog.interest_profiles(spark, sf0001, as_of).collect())
+        assert Counter((r.imei, r.line) for r in first if r.as_of == as_of) == want
+
+
+def test_profile_job_by_name_keeps_odd_titles(spark, sf0001, workdir):
+    """An invented creative whose title holds separators and a line break still names its topic."""
+    _write_logs(sf0001, f"{workdir}/logs")
+    topic = spark.read.parquet(f"{sf0001}/topic_lines.parquet")
+    topic.coalesce(1).write.text(f"{workdir}/topics")
+    creatives = spark.read.parquet(f"{sf0001}/creatives.parquet")
+    creatives.withColumn("title", F.concat(F.lit("||\n|"), "title", F.lit("|"))).write.parquet(f"{workdir}/creatives")
+    for _ in range(2):
+        for day in ("2024-03-04", "2024-03-05"):
+            jobs.main(["interest_profiles", "--day", day, "--logs", f"{workdir}/logs/*{day}*.log", "--creatives", f"{workdir}/creatives",
+                       "--exports", f"{workdir}/exports", "--dictionary", f"{workdir}/topics", "--out", f"{workdir}/profiles"])
+    got = Counter(r.value for r in spark.read.text(f"{workdir}/profiles/as_of=2024-03-06").collect())
+    assert got and got == Counter(r.line for r in adlog.interest_profiles(spark, sf0001, "2024-03-06", days=2).collect())
+
+
 def test_slot_report_from_files(spark, sf0001, workdir):
     con = duckdb.connect()
     lines = [r[0] for r in con.execute(

@@ -2,6 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from adpulse.operators import sampling
 from adpulse.operators.sampling import cap_rows_per_group, shuffle_order
 from adpulse.plans import ctr, sql_statement
 from adpulse.schemas import TRAINING_COLUMNS
@@ -11,15 +12,29 @@ from tests.compare import duck_connection
 def test_cap_per_group_exact_sizes_and_subset(spark):
     rows = [("a", i % 7) for i in range(500)] + [("b", i) for i in range(30)] + [("c", 1)] * 40
     df = spark.createDataFrame(rows, "g string, v int")
-    out = cap_rows_per_group(df, "g", 25, seed=3)
+    out = cap_rows_per_group(df, "g", 25, seed=3).drop("_copy")
     got = Counter(r.g for r in out.collect())
     assert got == {"a": 25, "b": 25, "c": 25}
     src = Counter(rows)
     assert not Counter(tuple(r) for r in out.collect()) - src
-    again = cap_rows_per_group(df.repartition(5), "g", 25, seed=3)
+    again = cap_rows_per_group(df.repartition(5), "g", 25, seed=3).drop("_copy")
     assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in out.collect())
 
 
+def test_only_rows_near_the_cap_are_written(spark, monkeypatch):
+    """A sample of 1,000 from 60,000 rows of a day, half of them equal, is exact, even and never writes the whole day."""
+    written = []
+
+    def counted(df):
+        written.append(df.count())
+        return df
+    monkeypatch.setattr(sampling, "materialize", counted)
+    df = spark.range(60_000).select(F.lit("d").alias("g"), F.when(F.col("id") < 30_000, F.col("id")).otherwise(-1).alias("v"))
+    got = [r.v for r in cap_rows_per_group(df, "g", 1_000, seed=3).collect()]
+    assert len(got) == 1_000 and all(n < 2_000 for n in written)
+    assert abs(got.count(-1) - 500) < 80 and abs(sum(0 <= v < 15_000 for v in got) - 250) < 70
+
+
 def test_shuffle_order_is_a_permutation(spark):
     rows = [(i % 5,) for i in range(200)]
     df = spark.createDataFrame(rows, "v int")

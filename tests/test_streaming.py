@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.samples import bid_day
 from adpulse.plans import sql_statement, streams
+from adpulse.streaming import batches
 from tests.compare import assert_same, duck_connection
 
 def day_of(name):
@@ -21,6 +22,11 @@ def day_of(name):
             "feed_events": F.pmod(F.hash("ad_req_id"), F.lit(4)).cast("string")}.get(name)
 
 
+@pytest.fixture()
+def frequent_snapshots(monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 2)
+
+
 def _split_by_day(spark, root, name, out, key):
     """Write one file per day into out/<name>.parquet/, returning the files in day order."""
     df = spark.read.parquet(f"{root}/{name}.parquet")
@@ -60,7 +66,7 @@ def _two_waves(spark, src, workdir, names):
     ("streaming_interest_profiles", ["ad_log_lines"], ["creatives", "topic_lines"]),
     ("streaming_busy_sites", ["bids"], []),
 ])
-def test_restart_between_waves(spark, sf0001, workdir, query, names, static):
+def test_restart_between_waves(spark, sf0001, workdir, frequent_snapshots, query, names, static):
     split, dest = _two_waves(spark, sf0001, workdir, names)
     for n in static:
         _deliver([Path(sf0001) / f"{n}.parquet"], dest, n)
@@ -78,6 +84,21 @@ def test_restart_between_waves(spark, sf0001, workdir, query, names, static):
     assert_same(result, duck_connection(sf0001), sql_statement(query))
 
 
+def test_state_reads_few_batches_and_replays_exactly(spark, workdir):
+    """40 invented batches; the last one is replayed after its snapshot was written."""
+    merge, table = batches.sum_per_key(["k"]), f"{workdir}/state"
+    for b in [*range(40), 39]:
+        write = spark.createDataFrame([(b % 3, 1), (7, b)], "k long, n long")
+        batches.write_batch(write, table, b, merge)
+        state = batches.read_state(spark, table, b + 1)
+        assert len({r.batch_id for r in state.select("batch_id").distinct().collect()}) <= batches.COMPACT_EVERY
+    want = {0: 14, 1: 13, 2: 13, 7: sum(range(40))}
+    assert {r.k: r.n for r in merge(batches.current_state(spark, table)).collect()} == want
+    before = {r.k: r.n for r in merge(batches.read_state(spark, table, 39)).collect()}
+    assert before == want | {0: 13, 7: sum(range(39))}
+    assert batches.current_state(spark, f"{workdir}/none") is None
+
+
 def test_rows_of_closed_days_are_added(spark, sf0001, workdir):
     """Each wave holds half the rows of every day, so the second one reaches days that the first run closed."""
     for wave in (0, 1):
