@@ -163,7 +163,9 @@ def remove_repeats(df: DataFrame, key: str, text: str) -> DataFrame:
             out.append(body)
         return pd.Series(out, dtype=object)
 
-    later = (repeated_passages(df, key, text).where("not is_first").groupBy(F.col(f"`{key}`").alias("_doc"))
-             .agg(F.collect_list(F.struct("start_word", "end_word")).alias("_spans")))
-    joined = df.join(later, df[key] == later["_doc"], "left")
-    return joined.withColumn(text, cut(F.col(f"`{text}`"), F.col("_spans"))).select(*(f"`{c}`" for c in df.columns))
+    longest = max(df.columns, key=len)
+    doc, spans = f"{longest}_doc", f"{longest}_spans"  # longer than any column, so they clash with none
+    later = (repeated_passages(df, key, text).where("not is_first").groupBy(F.col(f"`{key}`").alias(doc))
+             .agg(F.collect_list(F.struct("start_word", "end_word")).alias(spans)))
+    joined = df.join(later, F.col(f"`{key}`") == F.col(f"`{doc}`"), "left")
+    return joined.withColumn(text, cut(F.col(f"`{text}`"), F.col(f"`{spans}`"))).select(*(f"`{c}`" for c in df.columns))
