@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, root) and returns a DataFrame. All but the last
 keep the columns of ``documents``. ``run`` writes every stage's result to the
-shared scratch folder and reads it back as the next stage's input.
+shared scratch folder, reads it back as the next stage's input, and removes it
+once that stage is written.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from adpulse.llm import byte_bpe, language_crf
 from adpulse.llm.decontamination import contaminated
 from adpulse.llm.repeated_passages import remove_repeats
 from adpulse.llm.simhash import near_duplicates
-from adpulse.session import scratch_path
+from adpulse.session import discard_scratch, scratch_path
 from adpulse.sources.tables import read_table
 
 
@@ -25,8 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     model = language_crf.train(docs, "text", "lang", "doc_id")
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_language", language_crf.language_of(spark, F.col("text"), model))
-    return found.where(F.col("_language.lang_pred") != language_crf.UNDETERMINED).drop("_language")
+    return docs.where(language_crf.language_of(spark, F.col("text"), model)["lang_pred"] != language_crf.UNDETERMINED)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,7 +40,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave each shared passage in one document, and drop documents of which nothing is left."""
     cut = remove_repeats(docs, "doc_id", "text").where(F.btrim("text", F.lit(" \t\r\n")) != "")
-    return cut.withColumn("n_chars", F.length("text").cast("long"))
+    return cut.withColumns({c: F.length("text").cast("long") for c in docs.columns if c == "n_chars"})
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -66,9 +66,11 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over ``<root>/documents.parquet``."""
-    docs = read_table(spark, root, "documents")
+    docs, path = read_table(spark, root, "documents"), None
     for name, stage in STAGES:
-        path = scratch_path(spark, f"corpus-{name}")
+        before, path = path, scratch_path(spark, f"corpus-{name}")
         stage(spark, docs, root).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            discard_scratch(spark, before)
     return docs
