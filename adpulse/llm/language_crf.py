@@ -31,6 +31,7 @@ _SEGMENT, _CHAIN = 15, 4
 _STEPS, _RATE, _DECAY = 25, 0.1, 1e-6
 _WORDS_AT_ONCE = 400_000
 _SCORED_AT_ONCE = 20_000
+_CHARS_AT_ONCE = 1_000_000
 
 
 @dataclass
@@ -200,6 +201,19 @@ def _label(model: Model, texts: list[str | None]) -> list[tuple[str, float]]:
     return out
 
 
+def _slices(texts: pd.Series) -> Iterator[list[str | None]]:
+    """The texts in a row of lists of about ``_CHARS_AT_ONCE`` characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text or "")
+        if size >= _CHARS_AT_ONCE:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def language_of(spark: SparkSession, text: Column, model: Model) -> Column:
     """Struct of ``lang_pred`` and ``score``, its mean probability over all words of the text.
 
@@ -211,6 +225,7 @@ def language_of(spark: SparkSession, text: Column, model: Model) -> Column:
     @F.pandas_udf("lang_pred string, score double")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = _label(shared.value, list(texts)) if shared.value.languages else [(UNDETERMINED, 0.0)] * len(texts)
+            known = shared.value.languages
+            found = [r for s in _slices(texts) for r in _label(shared.value, s)] if known else [(UNDETERMINED, 0.0)] * len(texts)
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
     return label(text)
