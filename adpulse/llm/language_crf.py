@@ -31,7 +31,7 @@ _SEGMENT, _CHAIN = 15, 4
 _STEPS, _RATE, _DECAY = 25, 0.1, 1e-6
 _WORDS_AT_ONCE = 400_000
 _SCORED_AT_ONCE = 20_000
-_CHARS_AT_ONCE = 1_000_000
+_CHARS_AT_ONCE = 4_000_000
 
 
 @dataclass

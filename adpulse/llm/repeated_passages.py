@@ -30,6 +30,7 @@ from adpulse.session import materialize
 
 MIN_WORDS = 50
 ANCHOR_WORDS = 8
+_KNOWN_WORDS = 200_000  # hashes kept by a task; more would save little time and take much memory
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _WORD = re.compile(rb"[ \t-\r]*[^ \t-\r]+")
@@ -52,7 +53,7 @@ class _Hashes:
 
     def sums(self, text: str) -> np.ndarray:
         words = text.encode().lower().split()
-        if len(self.words) > 1_000_000:
+        if len(self.words) > _KNOWN_WORDS:
             self.words.clear()
         known, digest = self.words, xxhash.xxh64_intdigest
         for w in set(words):
