@@ -5,11 +5,12 @@ start at minimisers: in every stretch of ``MIN_WORDS`` words, the place whose
 next ``ANCHOR_WORDS`` words have the smallest hash. The choice depends on the
 words alone, so copies of a passage keep the same suffixes.
 
-Suffixes are ordered by their first words, and neighbours that agree come
-from a shared passage if they lie in different documents. Equal neighbours are
-met by grouping, so a suffix that occurs in a third of all documents is reduced
-before it is moved. Only around such suffixes is the match extended to the left
-and right, as far as whole stretches of ``MIN_WORDS`` words are shared.
+Neighbouring stretches that keep the same suffix form a block. The suffixes are
+sorted, and each is compared with its neighbours in that order. Most meet no
+equal neighbour and are done. Where all equal neighbours have the same block
+around the suffix, the whole block is shared. Elsewhere a passage begins or
+ends: one copy of each block is read again, and the match is extended to the
+left and right as far as other documents have the same ``MIN_WORDS`` words.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +71,11 @@ class _Hashes:
         mixed = (sums[length:] - sums[:count]) * self.down[:count]
         return mixed ^ (mixed >> np.uint64(31))
 
+    def spans(self, sums: np.ndarray, at: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Hash of ``length[i]`` words from each place ``at[i]`` on."""
+        mixed = (sums[at + length] - sums[at]) * self.down[at] + length.astype(np.uint64)
+        return mixed ^ (mixed >> np.uint64(31))
+
 
 def _least(values: np.ndarray, size: int) -> np.ndarray:
     """The smallest of each ``size`` neighbouring values."""
@@ -79,20 +86,45 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(least[:count], least[size - width:size - width + count])
 
 
-def _anchors(hashes: _Hashes, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """For each stretch of ``MIN_WORDS`` words its hash, and the hash of the suffix kept for it."""
+def _blocks(hashes: _Hashes, text: str | None) -> tuple[np.ndarray, ...]:
+    """Start, length, hash and kept suffix of each block: neighbouring stretches that keep the same suffix."""
     sums = hashes.sums(text or "")
-    stretches = hashes.runs(sums, MIN_WORDS)
-    if not len(stretches):
-        return stretches, stretches
     starts = hashes.runs(sums, ANCHOR_WORDS)
-    return stretches, _least(starts, MIN_WORDS - ANCHOR_WORDS + 1)
+    if len(starts) < MIN_WORDS - ANCHOR_WORDS + 1:
+        return tuple(np.empty(0, t) for t in (np.int32, np.int32, np.uint64, np.uint64))
+    kept = _least(starts, MIN_WORDS - ANCHOR_WORDS + 1)
+    at = np.flatnonzero(np.concatenate([[True], kept[1:] != kept[:-1]]))
+    size = np.diff(at, append=len(kept))
+    return at.astype(np.int32), size.astype(np.int32), hashes.spans(sums, at, size + MIN_WORDS - 1), kept[at]
 
 
 def _batch(columns: list, names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names)
 
 
+def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted (suffix, block, doc, at, size) rows to one row per block that has a neighbour with the same suffix.
+
+    A block is ``settled`` if all these neighbours have the same words around
+    the suffix. What lies beyond a batch is unknown, so blocks at its ends
+    count as unsettled, and may come again from the next batch.
+    """
+    for batch in batches:
+        suffix, block = (batch.column(i).to_numpy() for i in (0, 1))
+        if not len(block):
+            continue
+        opens = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
+        ends = np.append(opens[1:], len(block)) - 1
+        first, last = (batch.column(2).take(pa.array(i)) for i in (opens, ends))
+        several = pc.not_equal(first, last).to_numpy(zero_copy_only=False)
+        same = np.concatenate([[True], suffix[opens[1:]] == suffix[ends[:-1]], [True]])
+        settled = ~(same[1:] | same[:-1])
+        keep = pa.array(several | ~settled)
+        columns = [batch.column(1).take(pa.array(opens)), first, batch.column(3).take(pa.array(opens)),
+                   batch.column(4).take(pa.array(opens)), pa.array(several), pa.array(settled)]
+        yield _batch(columns, ["block", "doc", "at", "size", "several", "settled"]).filter(keep)
+
+
 def repeated_passages(df: DataFrame, key: str, text: str) -> DataFrame:
     """Passages of at least ``MIN_WORDS`` words that occur in more than one document.
 
@@ -105,42 +137,68 @@ def repeated_passages(df: DataFrame, key: str, text: str) -> DataFrame:
     """
     texts = df.select(F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("body")).where(
         "doc is not null and body is not null")
-    key_type = df.schema[key].dataType
+    doc_type = df.select(F.col(f"`{key}`").alias("doc")).schema["doc"]
+
+    def table(columns: str) -> T.StructType:
+        return T.StructType([doc_type, *T.StructType.fromDDL(columns)])
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _Hashes()
         for batch in batches:
-            found = [np.unique(_anchors(hashes, body.as_py())[1]) for body in batch.column(1)]
-            docs = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
-            yield _batch([docs, pa.array(np.concatenate(found).view(np.int64))], ["doc", "suffix"])
-
-    kept = texts.mapInArrow(suffixes, T.StructType([T.StructField("doc", key_type), T.StructField("suffix", T.LongType())]))
-    kept = materialize(kept)
-    shared = kept.groupBy("suffix").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b")
-    places = kept.join(shared.select("suffix"), "suffix").groupBy("doc").agg(F.collect_set("suffix").alias("suffixes"))
+            found = [_blocks(hashes, body.as_py()) for body in batch.column(1)]
+            docs = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
+            at, size, block, suffix = (np.concatenate(c) for c in zip(*found)) if found else _blocks(hashes, None)
+            yield _batch([docs, pa.array(at), pa.array(size), pa.array(block.view(np.int64)), pa.array(suffix.view(np.int64))],
+                         ["doc", "at", "size", "block", "suffix"])
+
+    array = materialize(texts.mapInArrow(suffixes, table("at int, size int, block long, suffix long")))
+    near = (array.select("suffix", "block", "doc", "at", "size").sort("suffix", "block", "doc")
+            .mapInArrow(_compare_neighbours, T.StructType([
+                T.StructField("block", T.LongType()), doc_type,
+                *T.StructType.fromDDL("at int, size int, several boolean, settled boolean")])))
+    blocks = materialize(near.groupBy("block").agg(
+        F.min(F.struct("doc", "at", "size")).alias("one"), F.min("settled").alias("settled"),
+        (F.max("several") | (F.min("doc") < F.max("doc"))).alias("several")).select("block", "one.*", "settled", "several"))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _Hashes()
         for batch in batches:
             for i in range(batch.num_rows):
-                runs, anchors = _anchors(hashes, batch.column(1)[i].as_py())
-                wanted = batch.column(2)[i].values.to_numpy().view(np.uint64)
-                at = np.flatnonzero(np.isin(anchors, wanted))
-                docs = batch.column(0).take(pa.array(np.full(len(at), i)))
-                yield _batch([docs, pa.array(at.astype(np.int32)), pa.array(runs[at].view(np.int64))],
-                             ["doc", "at", "stretch"])
-
-    runs = materialize(texts.join(places, "doc").select("doc", "body", "suffixes").mapInArrow(
-        stretches, T.StructType([T.StructField("doc", key_type), T.StructField("at", T.IntegerType()),
-                                 T.StructField("stretch", T.LongType())])))
-    owners = (runs.groupBy("stretch").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-              .where("first < last").drop("last"))
-    by_place = Window.partitionBy("doc", "is_first").orderBy("at")
-    matched = (runs.join(owners, "stretch").select("doc", "at", "first", (F.col("doc") == F.col("first")).alias("is_first"))
-               .withColumn("opens", F.coalesce(F.col("at") - F.lag("at").over(by_place) > MIN_WORDS, F.lit(True)).cast("int"))
+                sums = hashes.sums(batch.column(1)[i].as_py())
+                at, size, block, several = (c.to_numpy(zero_copy_only=False) for c in batch.column(2)[i].values.flatten())
+                # Another text under the same key may lack the block.
+                inside = np.flatnonzero(at + size + MIN_WORDS <= len(sums))
+                here = inside[hashes.spans(sums, at[inside], size[inside] + MIN_WORDS - 1).view(np.int64) == block[inside]]
+                at, size, block, several = at[here], size[here], block[here], several[here]
+                offset = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                runs = hashes.runs(sums, MIN_WORDS)[np.repeat(at, size) + offset]
+                docs = batch.column(0).take(pa.array(np.full(len(runs), i)))
+                yield _batch([docs, pa.array(np.repeat(block, size)), pa.array(offset.astype(np.int32)),
+                              pa.array(runs.view(np.int64)), pa.array(np.repeat(several, size))],
+                             ["doc", "block", "offset", "stretch", "several"])
+
+    unsettled = (blocks.where("not settled").groupBy("doc")
+                 .agg(F.collect_list(F.struct("at", "size", "block", "several")).alias("blocks")))
+    runs = materialize(texts.join(unsettled, "doc").select("doc", "body", "blocks").mapInArrow(
+        stretches, table("block long, offset int, stretch long, several boolean")))
+    owners = (runs.groupBy("stretch").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.max("several").alias("s"))
+              .where("s or first < last").select("stretch", "first"))
+    nth = F.row_number().over(Window.partitionBy("block", "first").orderBy("offset"))
+    extended = (runs.select("block", "offset", "stretch").distinct().join(owners, "stretch")
+                .select("block", "first", "offset", (F.col("offset") - nth).alias("island"))
+                .groupBy("block", "first", "island").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+                .select("block", "first", "low", "high"))
+    matches = extended.union(blocks.where("settled and several").select(
+        "block", F.col("doc").alias("first"), F.lit(0).alias("low"), (F.col("size") - 1).alias("high")))
+
+    by_place = Window.partitionBy("doc", "is_first").orderBy("low")
+    matched = (array.select("doc", "at", "block").join(matches, "block")
+               .select("doc", "first", (F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"),
+                       (F.col("doc") == F.col("first")).alias("is_first"))
+               .withColumn("opens", F.coalesce(F.col("low") - F.lag("high").over(by_place) > MIN_WORDS, F.lit(True)).cast("int"))
                .withColumn("passage", F.sum("opens").over(by_place)))
     return (matched.groupBy("doc", "is_first", "passage")
-            .agg(F.min("at").alias("start_word"), (F.max("at") + MIN_WORDS).alias("end_word"), F.min("first").alias("first_id"))
+            .agg(F.min("low").alias("start_word"), (F.max("high") + MIN_WORDS).alias("end_word"), F.min("first").alias("first_id"))
             .select(F.col("doc").alias(key), "start_word", "end_word", "is_first", "first_id"))
 
 
