@@ -33,11 +33,11 @@ def label_ad_log(lines: DataFrame, creatives: DataFrame, source: int = DEFAULT_S
                          F.col("label").cast("int"))
 
 
-def profile_rows(log: DataFrame, null_token: str | None = "null") -> DataFrame:
-    """(imei, title, desc, label) rows usable for profiles: device longer than 2 characters."""
+def profile_rows(log: DataFrame, null_token: str | None = "null", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(imei, title, desc, label) rows usable for profiles, with the columns to ``keep``: device longer than 2 characters."""
     imei = F.col("imei")
     if null_token is not None:
         imei = F.when(imei == null_token, F.lit(None)).otherwise(imei)
-    rows = log.select(imei.alias("imei"), "title", "desc", "label")
+    rows = log.select(imei.alias("imei"), "title", "desc", "label", *keep)
     return rows.where(F.col("imei").isNotNull() & F.col("title").isNotNull()
                       & F.col("label").isNotNull() & (F.length("imei") > 2))

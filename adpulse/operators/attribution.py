@@ -41,18 +41,19 @@ def attribute_clicks(shows: DataFrame, clicks: DataFrame) -> DataFrame:
                         delay.alias("delay_seconds"), "same_day")
 
 
-def request_outcomes(bids: DataFrame, shows: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Distinct (dateline, request_id, channel, site) of bids, with whether the request was ``won`` and ``clicked``."""
+def request_outcomes(bids: DataFrame, shows: DataFrame, clicks: DataFrame,
+                     by: tuple[str, ...] = ("channel", "site")) -> DataFrame:
+    """Distinct (dateline, request_id, *by) of bids, with whether the request was ``won`` and ``clicked``."""
     def seen(rows: DataFrame, name: str) -> DataFrame:
         return (_valid(rows).select("dateline", F.col("reqid").alias("request_id")).distinct()
                 .withColumn(name, F.lit(1)))
     asked = (bids.where(F.length("req") == REQUEST_ID_LENGTH)
-             .select(bid_day(F.col("bid_hour")).alias("dateline"), F.col("req").alias("request_id"), "channel", "site")
+             .select(bid_day(F.col("bid_hour")).alias("dateline"), F.col("req").alias("request_id"), *by)
              .distinct())
     joined = (asked.join(seen(shows, "_won"), ["dateline", "request_id"], "left")
               .join(seen(clicks, "_clicked"), ["dateline", "request_id"], "left"))
     won = F.coalesce("_won", F.lit(0))
-    return joined.select("dateline", "request_id", "channel", "site", won.alias("won"),
+    return joined.select("dateline", "request_id", *by, won.alias("won"),
                          (won * F.coalesce("_clicked", F.lit(0))).alias("clicked"))
 
 

@@ -61,16 +61,24 @@ def lowest_topic_by_join(rows: DataFrame, dictionary: DataFrame, text: str = "_t
             .withColumn("topic", F.coalesce(F.col("topic"), F.lit(0))))
 
 
+def tag_topics(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Adds ``topic``: the lowest topic with a keyword in title and description, else 0."""
+    text = F.concat(F.col("title"), F.coalesce(F.col("desc"), F.lit("")))
+    return lowest_topic_by_join(rows.withColumn("_topic_text", text), dictionary).drop("_topic_text")
+
+
+def device_interests(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(imei, topic, label) per topic that a device saw; ``label`` is 1 if it ever clicked."""
+    return tag_topics(rows, dictionary).groupBy("imei", "topic").agg(F.max("label").alias("label"))
+
+
 def profiles_from_dictionary(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per device, one code per topic seen, a click beating a view; sorted codes and a line.
 
     Input columns: imei, title, desc, label. Each distinct text is classified
     once, whatever the size of the dictionary.
     """
-    text = F.concat(F.col("title"), F.coalesce(F.col("desc"), F.lit("")))
-    tagged = lowest_topic_by_join(rows.withColumn("_topic_text", text), dictionary)
-    best = tagged.groupBy("imei", "topic").agg(F.max("label").alias("label"))
-    codes = (best.groupBy("imei")
+    codes = (device_interests(rows, dictionary).groupBy("imei")
              .agg(F.sort_array(F.collect_list(topic_code(F.col("topic"), F.col("label"))))
                   .alias("codes")))
     return codes.withColumn("line", F.concat(F.col("imei"), F.lit(":"), F.array_join("codes", ",")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from adpulse.operators.adlog import label_ad_log, profile_rows
 from adpulse.operators.audiences import keyword_audience, rank_slots, slot_audience, slot_class_counts
 from adpulse.operators.fraud import busy_sites, gap_regularity, keep_busy_sites, regular_site_rate
-from adpulse.operators.logs import kv_log_rejects, parse_request_log, request_log_rejects, served_ads
+from adpulse.operators.logs import AD_LOG_SEPARATOR, kv_log_rejects, parse_request_log, request_log_rejects, served_ads
 from adpulse.operators.samples import click_samples
 from adpulse.operators.sampling import number_copies, seeded_hash
 from adpulse.operators.topics import profiles_from_dictionary
@@ -105,6 +105,12 @@ def read_labelled_log_export(spark: SparkSession, out_root: str, days: list[str]
     return rows.withColumn("log_day", F.regexp_extract("file_path", r"log_day=([^/]+)", 1)).drop("file_path")
 
 
+def labelled_log_export_rejects(spark: SparkSession, out_root: str) -> DataFrame:
+    """Exported lines (value, file_path) that don't hold one value per exported column."""
+    lines = spark.read.text(f"{out_root}/log_day=*").select("value", F.col("_metadata.file_path").alias("file_path"))
+    return lines.where(F.size(F.split("value", AD_LOG_SEPARATOR, -1)) != len(EXPORTED_COLUMNS))
+
+
 def interest_profile_export(spark: SparkSession, export_root: str, dictionary: DataFrame,
                             out_path: str, as_of: str, days: int = 3) -> None:
     """One ``imei:code,code`` line per device from three days of exported labelled logs."""
