@@ -2,8 +2,14 @@
 
 Ordinary MinHash sees a text as a set of k-mers, so moving a passage changes
 nothing. Here every k-mer (a run of ``KMER_WORDS`` words) carries its
-occurrence number. Each component of the signature selects two minimal
-numbered k-mers, keeps them in text order and hashes the pair.
+occurrence number. Each component of the signature orders all numbered k-mers
+in its own way, selects two minimal ones, keeps them in text order and hashes
+the pair.
+
+A component's order begins with the k-mers whose hash ends in the component's
+number, and goes on with those of the next numbers by exclusive or. So every
+component finds two k-mers in any text that has two. K-mers with the same
+number compete in ``LANES`` lanes, of which each gives its smallest.
 """
 
 from __future__ import annotations
@@ -14,6 +20,7 @@ from pyspark.sql.window import Window
 
 KMER_WORDS = 3
 COMPONENTS = 64
+LANES = 4
 _DIGITS = 4
 _NONE = "0" * _DIGITS
 _POSITION_BITS = 31  # an array can't hold more words than that
@@ -50,22 +57,31 @@ def order_minhash(df: DataFrame, keys: list[str], text: str, name: str = "finger
     # The hash comes first: rows are then sorted by it without comparing the other columns.
     nth = F.row_number().over(Window.partitionBy("_hash", *row).orderBy("_at"))
     numbered = kmers.withColumn("_hash", F.xxhash64("_hash", nth))
-    place = F.col("_hash").bitwiseAND(F.lit(2 * COMPONENTS - 1))
+    number = F.col("_hash").bitwiseAND(F.lit(LANES * COMPONENTS - 1))
     packed = F.shiftleft(_hash_part(F.col("_hash")), _POSITION_BITS).bitwiseOR(F.col("_at").cast("long"))
-    minimal = (numbered.select(*row, F.shiftright(place, 1).alias("_part"), place.bitwiseAND(F.lit(1)).alias("_side"),
-                               packed.alias("_packed"))
-               .groupBy(*row, "_part")
-               .agg(*(F.min(F.when(F.col("_side") == side, F.col("_packed"))).alias(f"_m{side}") for side in (0, 1))))
-    one, two = F.col("_m0"), F.col("_m1")
-    swapped = _position(two) < _position(one)
-    pair = F.xxhash64(F.when(swapped, _hash_part(two)).otherwise(_hash_part(one)),
-                      F.when(swapped, _hash_part(one)).otherwise(_hash_part(two)))
-    component = F.substring(F.lpad(F.hex(pair), 16, "0"), 1, _DIGITS)
-    parts = F.map_from_entries(F.collect_list(F.struct("_part", component.alias("_digits"))))
-    whole = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(COMPONENTS - 1)),
-                                     lambda i: F.coalesce(F.col("_parts")[i.cast("long")], F.lit(_NONE))), "")
-    return (minimal.groupBy(*row).agg(parts.alias("_parts"))
-            .select(*(F.col(c).alias(k) for k, c in zip(keys, columns)), whole.alias(name)))
+    lanes = (numbered.select(*row, (number % COMPONENTS).cast("int").alias("_part"), F.floor(number / COMPONENTS).alias("_lane"),
+                             packed.alias("_packed"))
+             .groupBy(*row, "_part")
+             .agg(*(F.min(F.when(F.col("_lane") == i, F.col("_packed"))).alias(f"_m{i}") for i in range(LANES))))
+    smallest = F.slice(F.array_sort(F.array_compact(F.array(*(f"_m{i}" for i in range(LANES))))), 1, 2)
+    parts = F.map_from_entries(F.collect_list(F.struct("_part", smallest.alias("_two"))))
+    found = (lanes.groupBy(*row).agg(parts.alias("_parts"))
+             .select(*row, F.transform(F.sequence(F.lit(0), F.lit(COMPONENTS - 1)), lambda i: F.coalesce(
+                 F.col("_parts")[i], F.array().cast("array<bigint>"))).alias("_pairs")))
+    step = 1
+    while step < COMPONENTS:  # a component that still lacks k-mers takes those of its next neighbour
+        found = found.withColumn("_pairs", F.transform("_pairs", lambda two, i: F.when(F.size(two) == 2, two).otherwise(
+            F.slice(F.concat(two, F.get("_pairs", i.bitwiseXOR(F.lit(step)))), 1, 2))))
+        step *= 2
+
+    def component(two: Column) -> Column:
+        one, other = F.get(two, 0), F.get(two, 1)
+        swapped = _position(other) < _position(one)
+        pair = F.xxhash64(F.when(swapped, _hash_part(other)).otherwise(_hash_part(one)),
+                          F.when(swapped, _hash_part(one)).otherwise(_hash_part(other)))
+        return F.substring(F.lpad(F.hex(pair), 16, "0"), 1, _DIGITS)
+    return found.select(*(F.col(c).alias(k) for k, c in zip(keys, columns)),
+                        F.array_join(F.transform("_pairs", component), "").alias(name))
 
 
 def likeness(a: Column, b: Column) -> Column:

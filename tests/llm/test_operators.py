@@ -214,3 +214,16 @@ def test_partly_quoted_replies_find_their_message(spark):
             (5, "Fine.\n> Yes?"), (6, "Other"), (7, "Yes?\n> Other"), (8, "Well\n> Yes?\n> > Hi all"), (9, "So\n> Yes?\n> > lost")]
     got = {r.id: r.parent_id for r in quotes.link_quotes(spark.createDataFrame(rows, "id long, body string"), "id", "body").collect()}
     assert got == {1: None, 2: 1, 3: 2, 4: 1, 5: 4, 6: None, 7: 6, 8: 4, 9: 7}
+
+
+def test_fingerprints_of_short_texts_follow_order(spark):
+    """Swapping the halves of a short text leaves its k-mers but not their order; a new last word changes 3 of 50 k-mers."""
+    words = _draw(9, 30, 50, 100_000)
+    swapped = [" ".join(w.split()[25:] + w.split()[:25]) for w in words]
+    edited = [" ".join([*w.split()[:-1], "new"]) for w in words]
+    rows = [(f"{kind}{i}", t) for kind, texts in (("a", words), ("b", swapped), ("c", edited)) for i, t in enumerate(texts)]
+    prints = {r.id: r.fingerprint for r in order_minhash.order_minhash(
+        spark.createDataFrame(rows, "id string, text string"), ["id"], "text").collect()}
+    pairs = spark.createDataFrame([tuple(prints[f"{k}{i}"] for k in "abc") for i in range(30)], "a string, b string, c string")
+    turned, near = pairs.select(*(F.avg(order_minhash.likeness(F.col("a"), F.col(c))) for c in "bc")).first()
+    assert turned < 0.6 < 0.7 < near
