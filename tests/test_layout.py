@@ -17,8 +17,8 @@ def test_no_imports_of_entry_or_checks():
 
 def test_every_sql_statement_belongs_to_a_query_function():
     import adpulse.plans as plans
-    from adpulse.plans import adlog, audiences, bids, ctr, features, fraud, models, reports, requests, streams
-    modules = [adlog, audiences, bids, ctr, features, fraud, models, reports, requests, streams]
+    from adpulse.plans import adlog, audiences, bids, campaigns, ctr, features, fraud, models, reports, requests, streams
+    modules = [adlog, audiences, bids, campaigns, ctr, features, fraud, models, reports, requests, streams]
     functions = {name for m in modules for name in dir(m) if callable(getattr(m, name))}
     for name in plans.statement_names():
         assert name in functions, name
