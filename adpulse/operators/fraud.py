@@ -27,8 +27,13 @@ def busy_sites(bids: DataFrame, threshold: int) -> DataFrame:
             .where(F.col("rows") > threshold).select("site"))
 
 
-def keep_busy_sites(bids: DataFrame, busy: DataFrame) -> DataFrame:
-    return bids.join(busy, "site", "left_semi")
+def keep_busy_sites(rows: DataFrame, busy: DataFrame) -> DataFrame:
+    """Rows of busy sites; meant for results with few rows per site.
+
+    Joining the bids themselves by site would bring all bids of a hot app, and
+    every later step by (device, site), into one task.
+    """
+    return rows.join(busy, "site", "left_semi")
 
 
 def device_site_edges(bids: DataFrame, device: str = "deviceid") -> DataFrame:
@@ -196,24 +201,22 @@ def gap_profile(times: DataFrame, keys: tuple[str, ...] = ("device", "site")) ->
     Consecutive gaps come from windows over (key, hour) buckets, each holding
     at most 3,600 distinct seconds, and over the per-bucket extremes of one
     key (one row per hour the key was active). No window partition grows with
-    the number of events of a hot device or app.
+    the number of events of a hot device or app. The distinct gaps of a bucket
+    add up to less than an hour, so there are at most 84 of them.
     """
     keys = list(keys)
-    counts = times.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                      F.count_distinct("ts").alias("distinct_times"))
-    distinct = (times.select(*keys, "ts").distinct()
-                .withColumn("bucket", F.floor(F.col("ts") / BUCKET_SECONDS)))
     in_bucket = Window.partitionBy(*keys, "bucket").orderBy("ts")
-    inner = (distinct.withColumn("gap", F.col("ts") - F.lag("ts").over(in_bucket))
-             .where(F.col("gap").isNotNull()).select(*keys, "gap"))
-    extremes = distinct.groupBy(*keys, "bucket").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
     by_bucket = Window.partitionBy(*keys).orderBy("bucket")
-    across = (extremes.withColumn("gap", F.col("lo") - F.lag("hi").over(by_bucket))
-              .where(F.col("gap").isNotNull()).select(*keys, "gap"))
-    gaps = (inner.unionByName(across).groupBy(*keys)
-            .agg(F.count_distinct("gap").alias("distinct_gaps")))
-    return (counts.join(gaps, keys, "left")
-            .withColumn("distinct_gaps", F.coalesce(F.col("distinct_gaps"), F.lit(0))))
+    buckets = (times.groupBy(*keys, "ts").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("bucket", F.floor(F.col("ts") / BUCKET_SECONDS))
+               .withColumn("gap", F.col("ts") - F.lag("ts").over(in_bucket))
+               .groupBy(*keys, "bucket")
+               .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("times"), F.min("ts").alias("lo"),
+                    F.max("ts").alias("hi"), F.collect_set("gap").alias("gaps")))
+    across = F.array_compact(F.array(F.col("lo") - F.lag("hi").over(by_bucket)))
+    return (buckets.withColumn("gaps", F.concat("gaps", across)).groupBy(*keys)
+            .agg(F.sum("n").alias("rows"), F.sum("times").alias("distinct_times"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("gaps")))).cast("bigint").alias("distinct_gaps")))
 
 
 def gap_regularity(bids: DataFrame, ratio: float = 0.5) -> DataFrame:

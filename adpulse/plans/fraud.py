@@ -48,21 +48,19 @@ def timing_rate_blocklist(spark: SparkSession, root: str, busy_min: int = SAMPLE
                           rate: float = REGULAR_RATE) -> DataFrame:
     """Busy apps where more than ``rate`` of device-app pairs request at regular intervals."""
     bids = read_table(spark, root, "bids").select("deviceid", "site", "time")
-    history = keep_busy_sites(bids, busy_sites(bids, busy_min))
-    return regular_site_rate(gap_regularity(history), rate).select("site", "pairs", "flagged", "rate")
+    rates = regular_site_rate(gap_regularity(bids), rate)
+    return keep_busy_sites(rates, busy_sites(bids, busy_min)).select("site", "pairs", "flagged", "rate")
 
 
 def timing_vote_blocklist(spark: SparkSession, root: str, busy_min: int = SAMPLE_TABLE_BUSY_MIN,
                           fraction: float = VOTE_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
     """Sampled requests vote on their device-app history; a majority of suspicious votes blocks."""
     bids = read_table(spark, root, "bids").select("deviceid", "site", "time")
-    busy = busy_sites(bids, busy_min)
-    with_device = bids.where(F.col("deviceid").isNotNull())
-    history = keep_busy_sites(with_device, busy)
+    history = bids.where(F.col("deviceid").isNotNull())
     # Sampling the scan itself (before any shuffle) keeps the drawn rows
     # identical wherever the plan re-reads them.
-    sample = keep_busy_sites(with_device.sample(False, fraction, seed), busy)
-    return regular_site_vote(history, sample)
+    votes = regular_site_vote(history, history.sample(False, fraction, seed))
+    return keep_busy_sites(votes, busy_sites(bids, busy_min))
 
 
 def busy_site_hours(spark: SparkSession, root: str, min_rows: int = 20) -> DataFrame:

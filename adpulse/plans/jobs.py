@@ -153,8 +153,8 @@ def app_blocklist_export(bids: DataFrame, apps: DataFrame, out_root: str, as_of:
 
 def timing_rate_export(bids: DataFrame, out_path: str, busy_min: int, rate: float = 0.7) -> None:
     """Save the sites of the timing-rate blocklist as a text list."""
-    history = keep_busy_sites(bids, busy_sites(bids, busy_min))
-    sink_text_lines(regular_site_rate(gap_regularity(history), rate), "site", out_path)
+    rates = regular_site_rate(gap_regularity(bids), rate)
+    sink_text_lines(keep_busy_sites(rates, busy_sites(bids, busy_min)), "site", out_path)
 
 
 def timing_vote_export(votes: DataFrame, out_path: str) -> None:

@@ -86,6 +86,32 @@ def test_gap_regularity_hand_cases(spark):
     assert got == {"d1": 0, "d2": 0, "d3": 1, "d4": 0, "d5": 1, "d6": 1}
 
 
+@pytest.fixture
+def shuffled(spark):
+    """Joins by shuffling, as large tables do, into eight partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_hot_app_is_dealt_over_tasks(spark, tmp_path, monkeypatch, shuffled):
+    _bids(spark, {(f"d{n}", "hot"): [0, 60, 120] for n in range(200)}).write.parquet(f"{tmp_path}/bids.parquet")
+    seen, rate_of = [], fraud.regular_site_rate
+    monkeypatch.setattr(fraud, "regular_site_rate", lambda flags, rate: seen.append(flags) or rate_of(flags, rate))
+    assert [tuple(r) for r in fraud.timing_rate_blocklist(spark, str(tmp_path)).collect()] == [("hot", 200, 200, 1.0)]
+    tasks = seen[0].groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and max(r["count"] for r in tasks) < 100
+
+
+def test_timing_rate_matches_sql_when_shuffled(spark, sf001, shuffled):
+    assert_same(fraud.timing_rate_blocklist(spark, sf001), duck_connection(sf001), sql_statement("timing_rate_blocklist"))
+
+
 def test_vote_hand_cases(spark):
     cases = {("d1", "a"): [0], ("d2", "a"): [0, 60], ("d3", "a"): [0, 0, 0]}
     bids = _bids(spark, cases)
