daily_profile_job: run all days in one pass and read each export once

Symptom: every day's run scanned the whole labelled log for its own rows, and each day's export was read and parsed six times, twice in each of the three profile windows that cover it.
Evidence: on 0.03 GB the job read 1165214 rows, shuffled 27 MB and took 4782 CPU seconds a GB (54 s); on the sf0.1 tables it ran 170 stages.
Fix: daily_profiles takes several days, writes their exports in one pass, parses each export once and classifies each distinct text once for all dates; single-day runs write the same folders as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2126 -> 809 s, shuffle 0.26 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 1.05 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 171 -> 190 MB; at 6 GB of input CPU 9968 -> 2843 s, shuffle 1.32 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 27.38 -> 6.19 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 177 -> 504 MB; with hot keys, at 1 GB of input CPU 1883 -> 842 s, shuffle 0.25 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 1.05 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 171 -> 190 MB.

@@ -67,18 +67,26 @@ def tag_topics(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return lowest_topic_by_join(rows.withColumn("_topic_text", text), dictionary).drop("_topic_text")
 
 
-def device_interests(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """(imei, topic, label) per topic that a device saw; ``label`` is 1 if it ever clicked."""
-    return tag_topics(rows, dictionary).groupBy("imei", "topic").agg(F.max("label").alias("label"))
+def device_interests(rows: DataFrame, dictionary: DataFrame, runs: Column | None = None) -> DataFrame:
+    """(imei, topic, label) per topic that a device saw; ``label`` is 1 if it ever clicked.
+
+    ``runs``, an array of the dates that a row counts for, gives the interests
+    of each date, named in a first column ``as_of``.
+    """
+    tagged = tag_topics(rows, dictionary)
+    if runs is None:
+        return tagged.groupBy("imei", "topic").agg(F.max("label").alias("label"))
+    return tagged.withColumn("as_of", F.explode(runs)).groupBy("as_of", "imei", "topic").agg(F.max("label").alias("label"))
 
 
-def profiles_from_dictionary(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+def profiles_from_dictionary(rows: DataFrame, dictionary: DataFrame, runs: Column | None = None) -> DataFrame:
     """Per device, one code per topic seen, a click beating a view; sorted codes and a line.
 
     Input columns: imei, title, desc, label. Each distinct text is classified
-    once, whatever the size of the dictionary.
+    once, whatever the size of the dictionary and the number of ``runs``
+    (:func:`device_interests`), each of which has profiles of its own.
     """
-    codes = (device_interests(rows, dictionary).groupBy("imei")
+    codes = (device_interests(rows, dictionary, runs).groupBy(*(["imei"] if runs is None else ["as_of", "imei"]))
              .agg(F.sort_array(F.collect_list(topic_code(F.col("topic"), F.col("label"))))
                   .alias("codes")))
     return codes.withColumn("line", F.concat(F.col("imei"), F.lit(":"), F.array_join("codes", ",")))

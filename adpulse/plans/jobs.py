@@ -26,10 +26,11 @@ from adpulse.plans.ctr import DEFAULT_SEED, training_rows
 from adpulse.plans.fraud import app_blocklist_from
 from adpulse.plans.requests import GAME_KEYWORDS
 from adpulse.schemas import LABELLED_LOG_COLUMNS, SAMPLE_COLUMNS, TRAINING_COLUMNS
+from adpulse.session import materialize
 from adpulse.sources.files import (days_before, scan_channel_hours, scan_csv, scan_day_partitions, scan_escaped,
                                    scan_text_logs, scan_topic_dictionary)
 from adpulse.sources.sinks import (compact_partitions, escaped_lines, sink_delimited, sink_parquet,
-                                   sink_text_lines)
+                                   sink_text_folders, sink_text_lines)
 
 DAILY_FILES = 10
 
@@ -112,27 +113,42 @@ def labelled_log_export_rejects(spark: SparkSession, out_root: str) -> DataFrame
 
 
 def interest_profile_export(spark: SparkSession, export_root: str, dictionary: DataFrame,
-                            out_path: str, as_of: str, days: int = 3) -> None:
-    """One ``imei:code,code`` line per device from three days of exported labelled logs."""
-    window = days_before(as_of, days, "%Y-%m-%d")
-    log = read_labelled_log_export(spark, export_root, window)
-    sink_text_lines(profiles_from_dictionary(profile_rows(log), dictionary), "line", out_path)
+                            out_path: str, as_of: str | list[str], days: int = 3) -> None:
+    """One ``imei:code,code`` line per device from three days of exported labelled logs.
+
+    The profiles of a list of dates go to one ``as_of=<date>`` folder each
+    under ``out_path``. Their windows overlap, so each day's export is read and
+    parsed once for all of them.
+    """
+    dates = [as_of] if isinstance(as_of, str) else as_of
+    window = sorted({d for date in dates for d in days_before(date, days, "%Y-%m-%d")})
+    # Topics are matched per distinct text and joined back, which reads the rows twice.
+    rows = materialize(profile_rows(read_labelled_log_export(spark, export_root, window), keep=("log_day",)))
+    if isinstance(as_of, str):
+        sink_text_lines(profiles_from_dictionary(rows, dictionary), "line", out_path)
+        return
+    later = F.array(*(F.date_add(F.to_date("log_day"), n).cast("string") for n in range(1, days + 1)))
+    runs = F.array_intersect(later, F.array(*map(F.lit, dates)))
+    sink_text_folders(profiles_from_dictionary(rows, dictionary, runs), "line", out_path, "as_of", dates)
 
 
 def daily_profiles(spark: SparkSession, log: DataFrame, dictionary: DataFrame, export_root: str,
-                   profile_root: str, day: str) -> str:
-    """Export one day's labelled log, then write the profiles of the three days up to it; returns their folder.
+                   profile_root: str, days: str | list[str]) -> list[str]:
+    """Export each day's labelled log, then write the profiles of the three days up to it; returns their folders.
 
     ``log`` holds labelled-log rows (:func:`adpulse.operators.adlog.label_ad_log`),
-    of which those of ``day`` (yyyy-MM-dd) are exported. A rerun replaces that
-    day's export and profiles and nothing else, also if the day now has no rows.
+    of which those of ``days`` (yyyy-MM-dd) are exported. Several days give
+    what one run per day gives in ascending order. A rerun replaces the exports
+    and profiles of these days and nothing else, also if a day now has no rows.
     """
-    (log.where(F.col("log_day") == day).select(escaped_lines(EXPORTED_COLUMNS))
-     .write.mode("overwrite").text(f"{export_root}/log_day={day}"))
-    as_of = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
-    out = f"{profile_root}/as_of={as_of}"
-    interest_profile_export(spark, export_root, dictionary, out, as_of)
-    return out
+    days = [days] if isinstance(days, str) else days
+    dates = [(dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat() for day in days]
+    sink_text_folders(log, escaped_lines(EXPORTED_COLUMNS), export_root, "log_day", days)
+    if len(dates) == 1:
+        interest_profile_export(spark, export_root, dictionary, f"{profile_root}/as_of={dates[0]}", dates[0])
+    else:
+        interest_profile_export(spark, export_root, dictionary, profile_root, dates)
+    return [f"{profile_root}/as_of={date}" for date in dates]
 
 
 def run_stamp(moment: dt.datetime) -> str:

@@ -60,9 +60,9 @@ def daily_profile_job(spark: SparkSession, root: str, work: str | None = None) -
     log = materialize(labelled_ad_log(spark, root))
     dictionary = materialize(parse_topic_dictionary(read_table(spark, root, "topic_lines")))
     days = sorted(r.log_day for r in log.select("log_day").distinct().collect())
-    written = [daily_profiles(spark, log, dictionary, f"{work}/exports", f"{work}/profiles", day) for day in days]
-    if not written:
+    if not days:
         return spark.createDataFrame([], "as_of string, imei string, line string")
+    written = daily_profiles(spark, log, dictionary, f"{work}/exports", f"{work}/profiles", days)
     lines = spark.read.text(written).select("value", F.col("_metadata.file_path").alias("path"))
     return lines.select(F.regexp_extract("path", r"as_of=([^/]+)", 1).alias("as_of"),
                         F.regexp_extract("value", r"^(.*):[^:]*$", 1).alias("imei"), F.col("value").alias("line"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adpulse.functions.text import escape_text
+from adpulse.sources.files import existing_paths
 
 ESCAPED_SEPARATOR = "||"
 
@@ -56,10 +57,35 @@ def escaped_lines(columns: list[str], name: str = "value") -> Column:
 
 
 def sink_text_lines(df: DataFrame, line: Column | str, path: str, single_file: bool = False,
-                    order_by: list[str] | None = None) -> None:
-    """One text line per row."""
+                    order_by: list[str] | None = None, partition_by: str | None = None) -> None:
+    """One text line per row. With ``partition_by``, only the folders of the values in ``df`` are replaced."""
     col = F.col(line) if isinstance(line, str) else line
-    _laid_out(df, single_file, order_by).select(col.alias("value")).write.mode("overwrite").text(path)
+    rows = _laid_out(df, single_file, order_by)
+    if partition_by is None:
+        rows.select(col.alias("value")).write.mode("overwrite").text(path)
+    else:
+        (rows.select(col.alias("value"), partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).text(path))
+
+
+def sink_text_folders(df: DataFrame, line: Column | str, root: str, column: str, values: list[str]) -> list[str]:
+    """Replace the folder ``<column>=<value>`` under ``root`` for each of ``values`` and return these folders.
+
+    All are written in one pass over ``df``. A value without rows gets an empty folder.
+    """
+    folders = [f"{root}/{column}={v}" for v in values]
+    rows = df.where(F.col(column).isin(values))
+    if len(folders) == 1:
+        sink_text_lines(rows, line, folders[0])
+        return folders
+    spark = df.sparkSession
+    nothing = spark.createDataFrame([], "value string")
+    for folder in existing_paths(spark, folders):
+        sink_text_lines(nothing, "value", folder)
+    sink_text_lines(rows, line, root, partition_by=column)
+    for folder in sorted(set(folders) - set(existing_paths(spark, folders))):
+        sink_text_lines(nothing, "value", folder)
+    return folders
 
 
 def sink_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",

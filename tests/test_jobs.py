@@ -128,6 +128,34 @@ def test_daily_profile_runs_equal_the_profiles_of_each_day(spark, sf0001, workdi
         assert Counter((r.imei, r.line) for r in first if r.as_of == as_of) == want
 
 
+def test_several_profile_runs_read_each_export_once(spark, workdir, monkeypatch):
+    """Invented log rows of four days; the second is rerun without rows beside one with others."""
+    def log(rows):
+        texts = {"imei", "title", "desc", "log_day"}
+        df = spark.createDataFrame(rows, "log_day string, imei string, title string, `desc` string, label int")
+        return df.select(*(F.col(f"`{c}`") if c in {*texts, "label"} else F.lit("1").alias(c) for c in LABELLED_LOG_COLUMNS))
+
+    words = spark.createDataFrame([(3, "car"), (5, "game")], "topic_id int, keyword string")
+    rows = [("2024-03-01", "dev1", "car|", None, 0), ("2024-03-01", "dev1", "car|", None, 0), ("2024-03-02", "dev1", "game\n", "car", 1),
+            ("2024-03-02", None, "car", "", 1), ("2024-03-02", "dev2", None, "car", 1), ("2024-03-03", "null", "game", "", 1),
+            ("2024-03-04", "dev2", "", "", 0), ("2024-03-04", "dev1", "game", "", 0)]
+    days = sorted({r[0] for r in rows})
+    again = [r for r in rows if r[0] != "2024-03-02"] + [("2024-03-03", "dev3", "game", None, 1)]
+    reads, read = [], jobs.read_labelled_log_export
+    monkeypatch.setattr(jobs, "read_labelled_log_export", lambda s, root, window: reads.extend(window) or read(s, root, window))
+
+    def profiles(folders):
+        return [sorted(r.value for r in spark.read.text(f).collect()) for f in folders]
+    for given, some in ((rows, days), (again, ["2024-03-02", "2024-03-03"])):
+        one_by_one = [f for day in some for f in jobs.daily_profiles(spark, log(given), words, f"{workdir}/e1", f"{workdir}/p1", day)]
+        reads.clear()
+        at_once = jobs.daily_profiles(spark, log(given), words, f"{workdir}/e2", f"{workdir}/p2", some)
+        assert len(reads) == len(set(reads))
+        assert profiles(at_once) == profiles(one_by_one)
+    assert profiles(f"{workdir}/p2/as_of=2024-03-0{n}" for n in range(2, 6)) == [
+        ["dev1:030"], ["dev1:030"], ["dev1:030", "dev3:051"], ["dev1:031,050", "dev2:000"]]
+
+
 def test_profile_job_by_name_keeps_odd_titles(spark, sf0001, workdir):
     """An invented creative whose title holds separators and a line break still names its topic."""
     _write_logs(sf0001, f"{workdir}/logs")
