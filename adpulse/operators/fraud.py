app_blocklist: count shared devices in the join that finds candidate apps

Symptom: every pair of apps that shared one rare device was checked by listing all shared devices of the app again, so a large app cost its devices times its candidates, which grows with the square of the traffic.
Evidence: the join of candidates and devices made 122663 rows on the small tables and 1720965 on ones with five times the rows; on 0.05 GB the query shuffled 72 MB and took 228 CPU seconds a GB, and its largest stage needed 76 MB in a task.
Fix: the join on rarely shared devices now also counts them per pair of apps; devices of more than 200 apps are only looked up for pairs where they can make up what is missing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 594 -> 286 s, shuffle 2.41 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 337 -> 210 MB; at 6 GB of input CPU 4245 -> 595 s, shuffle 31.18 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 92 -> 5 s, peak JVM execution memory of a task 706 -> 336 MB; with hot keys, at 1 GB of input CPU 464 -> 306 s, shuffle 1.64 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 303 -> 219 MB.

@@ -77,18 +77,23 @@ def _prefix_cuts(graph: DataFrame) -> DataFrame:
             .groupBy("site", "need").agg(F.min("degree").alias("cut_degree")))
 
 
-def _covered(probes: DataFrame, others: DataFrame, own: DataFrame) -> DataFrame:
+def _covered(probes: DataFrame, others: DataFrame, rest: DataFrame, held: DataFrame) -> DataFrame:
     """(site, need) of sites of which another site has at least ``need`` devices.
 
-    Candidates share a device between ``probes`` (site, device, need) and
-    ``others`` (other, device, size); they are verified by counting their
-    common devices among ``own`` (site, device).
+    Every covering site has one of ``probes`` (site, device, need). The join
+    that finds it among ``others`` (other, device, size) also counts how many
+    of them it has. The site's further devices, ``rest`` (site, device), are
+    looked up in ``held`` (other, device) only where they can make up for what
+    is missing.
     """
-    candidates = (probes.join(others, "device").where((F.col("site") != F.col("other")) & (F.col("size") >= F.col("need")))
-                  .select("site", "need", "other").distinct())
-    return (candidates.join(own, "site").join(own.withColumnRenamed("site", "other"), ["other", "device"], "left_semi")
-            .groupBy("site", "need", "other").agg(F.count(F.lit(1)).alias("shared"))
-            .where(F.col("shared") >= F.col("need")).select("site", "need").distinct())
+    pair = ["site", "need", "other"]
+    found = (probes.join(others, "device").where((F.col("site") != F.col("other")) & (F.col("size") >= F.col("need")))
+             .groupBy(*pair).agg(F.count(F.lit(1)).alias("shared")))
+    left = rest.groupBy("site").agg(F.count(F.lit(1)).alias("left"))
+    short = found.where("shared < need").join(left, "site").where("shared + left >= need").drop("left")
+    more = (short.join(rest, "site").join(held, ["other", "device"], "left_semi")
+            .groupBy(*pair, "shared").agg(F.count(F.lit(1)).alias("more")).where("shared + more >= need"))
+    return found.where("shared >= need").select("site", "need").union(more.select("site", "need")).distinct()
 
 
 def overlap_blocklist(edges: DataFrame, cover: float = 0.5, shared_by: int = SHARED_BY) -> DataFrame:
@@ -99,7 +104,7 @@ def overlap_blocklist(edges: DataFrame, cover: float = 0.5, shared_by: int = SHA
 
     * Where one common device is enough, the device's degree decides.
     * Devices of more than ``shared_by`` sites are *heavy*. A covering site
-      shares either one of the rare (light) devices, which are searched site by
+      shares either one of the rare (light) devices, which are counted site by
       site, or nothing but heavy ones. For the latter only the set of a site's
       heavy devices matters: sites with equal sets cover each other, and
       different sets are compared once, whatever the number of their sites.
@@ -113,11 +118,12 @@ def overlap_blocklist(edges: DataFrame, cover: float = 0.5, shared_by: int = SHA
     cuts = materialize(_prefix_cuts(graph.where(F.col("need") > 1)))
     common = graph.where(F.col("degree") > 1)
     light = common.where(F.col("degree") <= shared_by)
-    probes = light.join(cuts.drop("need"), "site").where(F.col("degree") <= F.col("cut_degree")).select("site", "device", "need")
+    heavy = common.where(F.col("degree") > shared_by).select("site", "device", "need")
+    # Where the cut lies at degree 1, too few devices of the site are shared at all.
+    probes = light.join(cuts.where("cut_degree > 1"), "site", "left_semi").select("site", "device", "need")
     by_light = _covered(probes, light.select(F.col("site").alias("other"), "device", F.col("audience").alias("size")),
-                        common.select("site", "device")).select("site")
+                        heavy.drop("need"), heavy.select(F.col("site").alias("other"), "device")).select("site")
     found = by_one.union(by_light)
-    heavy = common.where(F.col("degree") > shared_by).select("site", "device", "need")
     if not heavy.isEmpty():
         found = found.union(_covered_by_heavy(heavy, cuts.where(F.col("cut_degree") > shared_by).select("site")))
     return found.distinct()
@@ -137,10 +143,11 @@ def _covered_by_heavy(heavy: DataFrame, asking: DataFrame) -> DataFrame:
     edges = materialize(edges.join(edges.groupBy("device").agg(F.count(F.lit(1)).alias("degree")), "device"))
     asked = able.where("sites = 1").select(F.col("kind").alias("site"), "need").distinct()
     graph = edges.join(asked, "site")
-    probes = graph.join(_prefix_cuts(graph), ["site", "need"]).where(F.col("degree") <= F.col("cut_degree"))
-    covered = _covered(probes.select("site", "device", "need"),
-                       edges.select(F.col("site").alias("other"), "device", F.col("audience").alias("size")),
-                       edges.select("site", "device")).withColumnRenamed("site", "kind")
+    graph = graph.join(_prefix_cuts(graph), ["site", "need"])
+    others = edges.select(F.col("site").alias("other"), "device", F.col("audience").alias("size"))
+    covered = _covered(graph.where(F.col("degree") <= F.col("cut_degree")).select("site", "device", "need"), others,
+                       graph.where(F.col("degree") > F.col("cut_degree")).select("site", "device"),
+                       others.drop("size")).withColumnRenamed("site", "kind")
     return able.where("sites > 1").select("site").union(able.join(covered, ["kind", "need"]).select("site"))
 
 

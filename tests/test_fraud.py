@@ -4,6 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from adpulse.operators import fraud as operators
 from adpulse.operators.fraud import gap_regularity, overlap_blocklist, regular_site_vote
 from adpulse.plans import fraud, sql_statement
 from tests.compare import assert_same, duck_connection
@@ -60,6 +61,16 @@ def test_overlap_with_shared_devices_matches_all_pairs(spark):
         assert got == _naive_overlap(sets)
 
 
+def test_rarely_shared_devices_are_counted_in_one_join(spark, monkeypatch):
+    """Each two of 25 apps share one device, and one app has most devices of another; no device is left to compare pair by pair."""
+    sets = {f"s{s}": {f"{min(s, t)}-{max(s, t)}" for t in range(25) if t != s} for s in range(25)}
+    sets |= {"part": {f"x{n}" for n in range(6)} | {"0-1"}, "whole": {f"x{n}" for n in range(2, 12)}}
+    calls, covered = [], operators._covered
+    monkeypatch.setattr(operators, "_covered", lambda *tables: calls.append(tables) or covered(*tables))
+    assert {r.site for r in overlap_blocklist(_edges(spark, sets)).collect()} == _naive_overlap(sets) == {"part"}
+    assert len(calls) == 1 and calls[0][2].isEmpty()
+
+
 def test_many_apps_on_one_device_are_settled_without_pairs(spark):
     """20,000 apps of two devices and as many of four share one or two devices; pairing them would take 400 million rows."""
     n = 20_000
