blocklist_impact: count an app's and all requests in one pass

Symptom: the joined bids, impressions and clicks were evaluated twice, once for the requests of each app and once, with a shuffle of all bids of its own, for the number of all requests.
Evidence: on 0.06 GB the report read 6780243 rows, shuffled 346 MB and took 823 CPU seconds a GB. 39 MB of that came from app_blocklist and went with its faster overlap search.
Fix: rows of a request are marked as its first and as the first of their app, so that sums over one table with a row per app give both counts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1155 -> 643 s, shuffle 5.24 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.72 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 589 -> 455 MB; at 6 GB of input CPU 5925 -> 2569 s, shuffle 48.35 -> 14.22 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 4.32 GB, longest task 94 -> 14 s, peak JVM execution memory of a task 706 -> 488 MB; with hot keys, at 1 GB of input CPU 912 -> 666 s, shuffle 4.33 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.66 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 589 -> 455 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.cleaning import label_from_text, scale_micro_price, whole_number
@@ -88,10 +88,14 @@ def blocklist_impact(spark: SparkSession, root: str) -> DataFrame:
     listed = (app_blocklist(spark, root)
               .union(timing_rate_blocklist(spark, root).where("site is not null").select("site", F.lit("timing")))
               .groupBy("appid").agg(F.sort_array(F.collect_set("reason")).alias("reasons")))
-    outcomes = _outcomes(spark, root)
-    by_app = (outcomes.groupBy("site", "dateline", "request_id").agg(F.max("won").alias("won"), F.max("clicked").alias("clicked"))
-              .groupBy("site").agg(F.count(F.lit(1)).alias("requests"), F.sum("won").alias("won"), F.sum("clicked").alias("clicked")))
-    every = outcomes.select("dateline", "request_id").distinct().count()
+    # A request bid for several apps counts once for each of them and once in the total.
+    before = F.lag(F.struct("site")).over(Window.partitionBy("dateline", "request_id").orderBy("site"))
+    marked = _outcomes(spark, root).select(
+        "site", "won", "clicked", before.isNull().cast("int").alias("first"),
+        (before.isNull() | ~before["site"].eqNullSafe(F.col("site"))).alias("first_of_app"))
+    by_app = materialize(marked.where("first_of_app").groupBy("site").agg(
+        F.count(F.lit(1)).alias("requests"), *(F.sum(c).alias(c) for c in ("won", "clicked", "first"))))
+    every = by_app.agg(F.sum("first")).first()[0]
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("requests", "won", "clicked")]
     share = F.col("requests") / F.lit(every) if every else F.lit(None).cast("double")
     return (listed.join(by_app, F.col("appid") == F.col("site"), "left").select("appid", "reasons", *counts)

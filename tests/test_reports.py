@@ -40,6 +40,21 @@ def _id(n):
     return f"{n:032d}"
 
 
+def test_blocklist_impact_follows_requests_once(spark, monkeypatch):
+    """Invented outcomes: request 1 is bid for two apps and on two channels, request 3 for no app; each row is read once."""
+    rows = [("d1", _id(1), "a", "x", 1, 1), ("d1", _id(1), "b", "x", 1, 1), ("d1", _id(1), "a", "y", 1, 1),
+            ("d2", _id(1), "a", "x", 0, 0), ("d1", _id(2), "a", "x", 1, 0), ("d1", _id(3), "a", None, 1, 1)]
+    read = spark.sparkContext.accumulator(0)
+    outcomes = spark.createDataFrame(rows, "dateline string, request_id string, channel string, site string, won int, clicked int")
+    counted = outcomes.where(F.udf(lambda _: read.add(1) is None, "boolean")("request_id"))
+    monkeypatch.setattr(reports, "_outcomes", lambda *_: counted)
+    monkeypatch.setattr(reports, "app_blocklist", lambda *_: spark.createDataFrame([("x", "stale"), ("z", "overlap")], "appid string, reason string"))
+    monkeypatch.setattr(reports, "timing_rate_blocklist", lambda *_: spark.createDataFrame([("x",), (None,)], "site string"))
+    got = {r.appid: tuple(r)[1:] for r in reports.blocklist_impact(spark, "").collect()}
+    assert got == {"x": (["stale", "timing"], 3, 2, 1, 3 / 4), "z": (["overlap"], 0, 0, 0, 0.0)}
+    assert read.value == len(rows)
+
+
 def test_clicks_across_midnight(spark):
     """Invented requests: 1 crosses midnight, 2 has a tie, 3 is clicked before it is shown, 4 is filed late, 5 has a broken time."""
     log = "reqid string, pt string, logtime string, dateline string"
