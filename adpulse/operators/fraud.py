blocklist_impact: take request gaps from each hour's set of times

Symptom: for the timing check all bids were shuffled three times: by device, app and second to drop repeated times, by hour to take the gaps between them, and by device and app to join the hours.
Evidence: these shuffles wrote 41, 42 and 42 MB of the 270 MB that the report shuffled on 0.06 GB; it took 688 CPU seconds a GB.
Fix: gap_profile collects the distinct times of an hour, at most 3600, while it groups by hour, and takes the gaps from the sorted set, which saves the first shuffle and a sort. timing_rate_blocklist and timing_vote_blocklist use it too.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1155 -> 643 s, shuffle 5.24 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.72 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 589 -> 455 MB; at 6 GB of input CPU 5925 -> 2569 s, shuffle 48.35 -> 14.22 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 4.32 GB, longest task 94 -> 14 s, peak JVM execution memory of a task 706 -> 488 MB; with hot keys, at 1 GB of input CPU 912 -> 666 s, shuffle 4.33 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.66 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 589 -> 455 MB.

@@ -205,21 +205,20 @@ def parsed_times(bids: DataFrame, device: str = "deviceid") -> DataFrame:
 def gap_profile(times: DataFrame, keys: tuple[str, ...] = ("device", "site")) -> DataFrame:
     """Per key: rows, distinct times and distinct consecutive gaps between distinct times.
 
-    Consecutive gaps come from windows over (key, hour) buckets, each holding
-    at most 3,600 distinct seconds, and over the per-bucket extremes of one
-    key (one row per hour the key was active). No window partition grows with
-    the number of events of a hot device or app. The distinct gaps of a bucket
-    add up to less than an hour, so there are at most 84 of them.
+    Consecutive gaps come from the sorted distinct times of (key, hour)
+    buckets, at most 3,600 seconds each, and from a window over the per-bucket
+    extremes of one key (one row per hour the key was active). Neither grows
+    with the number of events of a hot device or app. The distinct gaps of a
+    bucket add up to less than an hour, so there are at most 84 of them.
     """
     keys = list(keys)
-    in_bucket = Window.partitionBy(*keys, "bucket").orderBy("ts")
     by_bucket = Window.partitionBy(*keys).orderBy("bucket")
-    buckets = (times.groupBy(*keys, "ts").agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("bucket", F.floor(F.col("ts") / BUCKET_SECONDS))
-               .withColumn("gap", F.col("ts") - F.lag("ts").over(in_bucket))
-               .groupBy(*keys, "bucket")
-               .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("times"), F.min("ts").alias("lo"),
-                    F.max("ts").alias("hi"), F.collect_set("gap").alias("gaps")))
+    seen = F.col("seen")
+    gaps = F.transform(F.slice(seen, 2, BUCKET_SECONDS), lambda ts, i: ts - F.get(seen, i))
+    buckets = (times.groupBy(*keys, F.floor(F.col("ts") / BUCKET_SECONDS).alias("bucket"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("ts")).alias("seen"))
+               .select(*keys, "bucket", "n", F.size(seen).alias("times"), F.get(seen, F.lit(0)).alias("lo"),
+                       F.element_at(seen, -1).alias("hi"), F.array_distinct(gaps).alias("gaps")))
     across = F.array_compact(F.array(F.col("lo") - F.lag("hi").over(by_bucket)))
     return (buckets.withColumn("gaps", F.concat("gaps", across)).groupBy(*keys)
             .agg(F.sum("n").alias("rows"), F.sum("times").alias("distinct_times"),

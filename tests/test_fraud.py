@@ -97,6 +97,22 @@ def test_gap_regularity_hand_cases(spark):
     assert got == {"d1": 0, "d2": 0, "d3": 1, "d4": 0, "d5": 1, "d6": 1}
 
 
+def test_gap_profile_shuffles_by_hour_and_by_pair_only(spark):
+    """Times that repeat, come out of order, fill an hour or lie in other hours, with missing devices and apps."""
+    rng = random.Random(5)
+    times = {("d1", "a"): [3599, 0, 3600, 0, 7300, 3599], ("d2", "a"): list(range(3700)), ("d1", "b"): [5], (None, "a"): [1, 3, 5, 9000],
+             ("d3", None): [-1, 0, 1], ("d4", "a"): [rng.randrange(20_000) for _ in range(500)]}
+    rows = spark.createDataFrame([(d, s, t) for (d, s), ts in times.items() for t in ts], "device string, site string, ts bigint")
+    profile = operators.gap_profile(rows.repartition(3))
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    want = {}
+    for pair, ts in times.items():
+        distinct = sorted(set(ts))
+        want[pair] = (len(ts), len(distinct), len({b - a for a, b in zip(distinct, distinct[1:])}))
+    assert {(r.device, r.site): tuple(r)[2:] for r in profile.collect()} == want
+
+
 @pytest.fixture
 def shuffled(spark):
     """Joins by shuffling, as large tables do, into eight partitions."""
